@@ -132,13 +132,13 @@ WITH src AS (
          regexp_extract_all(record, '(?:^|,)((?:"(?:[^"]|"")*")?[^,]*)', 1) AS f
   FROM retail_stage WHERE line_no > 1
 ), uq AS (
-  SELECT *, list_transform(f, x -> CASE WHEN regexp_matches(x, '^"((?:[^"]|"")*)"$')
+  SELECT *, list_transform(f, lambda x: CASE WHEN regexp_matches(x, '^"((?:[^"]|"")*)"$')
                                         THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"$', 1), '""', '"')
                                         ELSE x END) AS u0
   FROM src
 ), v AS (
   SELECT *, len(f) AS field_count,
-         list_transform(u0, x -> CASE WHEN x IN ('NULL', 'null', '') THEN NULL ELSE x END) AS u
+         list_transform(u0, lambda x: CASE WHEN x IN ('NULL', 'null', '') THEN NULL ELSE x END) AS u
   FROM uq
 ), chk AS (
   SELECT *,
@@ -156,7 +156,7 @@ WITH src AS (
       CASE WHEN u[9] IS NOT NULL AND length(u[9]) > 50 THEN 'Customer_ID:length' END,
       CASE WHEN u[10] IS NOT NULL AND length(u[10]) > 100 THEN 'Sales_Rep:length' END,
       CASE WHEN u[11] IS NOT NULL AND length(u[11]) > 50 THEN 'Region:length' END
-    ], e -> e IS NOT NULL) END AS errors
+    ], lambda e: e IS NOT NULL) END AS errors
   FROM v
 ), parsed AS (
   SELECT stage_file, staged_at, line_no, record, field_count, errors,

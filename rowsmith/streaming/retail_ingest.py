@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rowsmith.operators.retail import RETAIL_NAMES, data_lines, good_rows, parse_records
+from rowsmith.operators.retail import RETAIL_NAMES, RETAIL_SCHEMA, data_lines, good_rows, parse_records
+from rowsmith.sources.targets import table_exists
 
 STAGE_LINE_SCHEMA = "stage_file string, staged_at timestamp_ntz, line_no int, record string"
 
@@ -103,4 +105,7 @@ def gated_ingest_new_files(spark: SparkSession, landing: str, target: str, quara
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """Rows loaded by the streams: stage_file plus the eleven typed retail columns."""
+    if not table_exists(spark, target):
+        return spark.createDataFrame([], T.StructType([T.StructField("stage_file", T.StringType())]
+                                                      + RETAIL_SCHEMA.fields))
     return spark.read.parquet(target).select("stage_file", *RETAIL_NAMES)

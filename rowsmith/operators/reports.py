@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,25 +112,37 @@ def _rank_window():
     return Window.partitionBy(F.lit(1)).orderBy(F.col("n").desc(), F.col("k").asc())
 
 
-def column_profile(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
+def _sketchable(c: Column, data_type: T.DataType) -> Column:
+    """HLL sketches take integers, strings and binaries; other values go in as their exact text."""
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(data_type, (T.ShortType, T.ByteType)):
+        return c.cast("int")
+    return c.cast("string")
+
+
+def column_profile(df: DataFrame, table_name: str, approx_lg_k: int | None = None) -> DataFrame:
     """Per column: position, Spark SQL type, table rows and non-null values; one scan.
 
-    With ``approx_rsd`` it also estimates distinct non-null values
-    (HyperLogLog++ with that relative standard deviation).
+    With ``approx_lg_k`` it also estimates distinct non-null values with a
+    HyperLogLog sketch of 2^lg_k buckets (relative standard error about
+    1.04 / sqrt(2^lg_k), exact for small counts).  Sketches merge across
+    partitions, so each column costs one small object per task.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs.append(F.count(F.col(f"`{f.name}`")).alias(f"_nn{i}"))
-        if approx_rsd is not None:
-            aggs.append(F.approx_count_distinct(F.col(f"`{f.name}`"), approx_rsd).alias(f"_ad{i}"))
+        if approx_lg_k is not None:
+            value = _sketchable(F.col(f"`{f.name}`"), f.dataType)
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(value, approx_lg_k)).alias(f"_ad{i}"))
     one = df.agg(*aggs)
     entries = []
     for i, f in enumerate(fields):
         parts = [F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
                  F.lit(i + 1).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
                  F.col("_rows").cast("bigint").alias("rows"), F.col(f"_nn{i}").cast("bigint").alias("non_null")]
-        if approx_rsd is not None:
+        if approx_lg_k is not None:
             parts.append(F.col(f"_ad{i}").cast("bigint").alias("approx_distinct"))
         entries.append(F.struct(*parts))
     return one.select(F.inline(F.array(*entries)))

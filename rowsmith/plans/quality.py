@@ -73,9 +73,9 @@ def profile_columns(spark: SparkSession, source_root: str) -> DataFrame:
     return union_all([column_profile(read_table(spark, source_root, t), t) for t in DOMAIN_TABLES])
 
 
-def profile_columns_approx(spark: SparkSession, source_root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values of every column (HyperLogLog++, relative sd ``rsd``)."""
-    parts = [column_profile(read_table(spark, source_root, t), t, approx_rsd=rsd) for t in DOMAIN_TABLES]
+def profile_columns_approx(spark: SparkSession, source_root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values of every column (HLL sketch, about 0.8% standard error)."""
+    parts = [column_profile(read_table(spark, source_root, t), t, approx_lg_k=lg_k) for t in DOMAIN_TABLES]
     return union_all(parts).select("table_name", "column_name", "non_null", "approx_distinct")
 
 

@@ -20,11 +20,16 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "rowsmith", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  driver_memory: str = "16g", extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    ``driver_memory`` only applies when this call starts the JVM; in local
+    mode the driver heap is all the memory tasks get.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -92,26 +92,27 @@ def top_values(df: DataFrame, table_name: str, column: str, k: int = 5) -> DataF
     """The ``k`` most frequent non-null values of a column, ties by value (code-point order).
 
     The sort + limit plans as a per-partition top-k followed by one small
-    merge, so no single task sees every distinct value.
+    merge, so no single task sees every distinct value.  The table total
+    rides along as one extra row, so the final windows see at most k + 1 rows.
     """
+    from pyspark.sql import Window
     kc = key_counts(df, column)
-    total = kc.agg(F.sum("n").alias("total"))
     top = (kc.where(F.col("k").isNotNull()).orderBy(F.col("n").desc(), F.col("k").asc()).limit(k)
-           .withColumn("_j", F.lit(1)))
-    ranked = top.join(F.broadcast(total.withColumn("_j", F.lit(1))), "_j")
+           .select("k", "n", F.lit(None).cast("bigint").alias("total")))
+    total = kc.agg(F.sum("n").alias("total")).select(F.lit(None).cast(kc.schema["k"].dataType).alias("k"),
+                                                      F.lit(None).cast("bigint").alias("n"), "total")
+    both = top.unionByName(total)
+    # At most k + 1 rows reach these windows, so one partition is fine.
+    everything = Window.partitionBy(F.lit(1))
+    ranked = (both.withColumn("total", F.max("total").over(everything)).where(F.col("n").isNotNull())
+              .withColumn("rank", F.row_number().over(everything.orderBy(F.col("n").desc(), F.col("k").asc()))))
     return ranked.select(
         F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-        F.row_number().over(_rank_window()).cast("int").alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         F.col("k").cast("string").alias("value"), F.col("n").cast("bigint").alias("rows"),
         (F.col("n") / F.col("total")).cast("double").alias("share"))
 
 
-def _rank_window():
-    from pyspark.sql import Window
-    # At most k rows reach this window, so one partition is fine.
-    return Window.partitionBy(F.lit(1)).orderBy(F.col("n").desc(), F.col("k").asc())
-
-
 def _sketchable(c: Column, data_type: T.DataType) -> Column:
     """HLL sketches take integers, strings and binaries; other values go in as their exact text."""
     if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import nan_to_null
 from rowsmith.operators.conform import ColumnSpec, conform_schema, is_good, spark_schema
 from rowsmith.sources import csv_stage, targets
+from rowsmith.sources.tables import spread
 
 
 class StrictLoadError(RuntimeError):
@@ -56,8 +57,12 @@ def guard_non_empty(df: DataFrame, on_empty: str = "skip") -> bool:
 
 
 def stage_extract(df: DataFrame, stage_root: str, run_id: str, name: str) -> str:
-    """Write an extract as headered gzip CSV in this run's stage folder."""
-    return csv_stage.stage_put(df, stage_root, run_id, name)
+    """Write an extract as headered gzip CSV in this run's stage folder.
+
+    Gzip files cannot be split on read, so the extract is written as at
+    least one file per core.
+    """
+    return csv_stage.stage_put(spread(df), stage_root, run_id, name)
 
 
 def read_staged(spark: SparkSession, folder: str, specs: list[ColumnSpec]) -> DataFrame:
@@ -69,21 +74,33 @@ def read_staged(spark: SparkSession, folder: str, specs: list[ColumnSpec]) -> Da
 def strict_append(spark: SparkSession, staged: DataFrame, specs: list[ColumnSpec], target: str) -> LoadAudit:
     """Append every staged row, or none: one bad row fails the load.
 
-    The check is one aggregate over the staged rows; only when it finds no bad
-    row is the typed data appended.  The target is created from the declared
-    schema if absent.
+    One pass: the append job itself fails on the first bad row, and Spark's
+    commit protocol then discards every task's output, so nothing reaches the
+    target.  Only on that failure path is the data read again, to count the
+    bad rows for the error.  The target is created from the declared schema if
+    absent.
     """
     schema = spark_schema(specs)
-    targets.ensure_table(spark, target, schema)
-    before = targets.count_rows(spark, target)
+    created = targets.ensure_table(spark, target, schema)
+    before = 0 if created else targets.count_rows(spark, target)
     conformed = conform_schema(staged, specs)
-    counts = conformed.agg(F.count(F.lit(1)).alias("n"),
-                           F.count_if(~is_good()).alias("bad")).first()
-    if counts["bad"]:
-        raise StrictLoadError(f"{counts['bad']} of {counts['n']} rows cannot take the declared types; nothing loaded")
-    targets.append(conformed.drop("_errors"), target)
+    first = schema.fields[0].name
+    guarded = conformed.select(
+        F.when(~is_good(), F.raise_error(F.concat(F.lit("bad row: "), F.array_join("_errors", "; "))))
+        .otherwise(F.col(first)).alias(first),
+        *[f.name for f in schema.fields[1:]])
+    obs = Observation("strict_append")
+    try:
+        targets.append(guarded.observe(obs, F.count(F.lit(1)).alias("n")), target)
+    except Exception as exc:
+        counts = conformed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~is_good()).alias("bad")).first()
+        if counts["bad"]:
+            raise StrictLoadError(f"{counts['bad']} of {counts['n']} rows cannot take the declared types; "
+                                  "nothing loaded") from exc
+        raise
+    n = int(obs.get.get("n", 0))
     after = targets.count_rows(spark, target)
-    return LoadAudit(before, counts["n"], counts["n"], 0, after)
+    return LoadAudit(before, n, n, 0, after)
 
 
 def skip_bad_load(spark: SparkSession, conformed: DataFrame, specs: list[ColumnSpec], target: str,
@@ -123,7 +140,7 @@ def direct_append(spark: SparkSession, extract: DataFrame, specs: list[ColumnSpe
     schema = spark_schema(specs)
     targets.ensure_table(spark, target, schema)
     before = targets.count_rows(spark, target)
-    bound = targets.bind_by_position(extract, schema)
+    bound = targets.bind_by_position(spread(extract), schema)
     bound = bound.select(*[nan_to_null(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("double", "float")
                            else F.col(f.name) for f in schema.fields])
     bound = bound.persist(StorageLevel.DISK_ONLY)

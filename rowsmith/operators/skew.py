@@ -17,33 +17,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> DataFrame:
-    """Keys holding more than 1/``max_hot`` of the rows: at most ``max_hot`` rows."""
+def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
+    """Keys holding more than 1/``max_hot`` of the rows.
+
+    At most ``max_hot`` keys can pass that bar, so the list is bounded by
+    construction and safe to hold on the driver and ship to every task.
+    """
     total = df.count()
     threshold = max(total // max_hot, 1)
-    return (df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > threshold).select("_hot_key"))
+    rows = (df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > threshold).where(F.col("_hot_key").isNotNull())
+            .orderBy(F.col("_n").desc()).limit(max_hot).collect())
+    return [r["_hot_key"] for r in rows]
 
 
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, salts: int = 16,
-              max_hot: int = 1000, hot: DataFrame | None = None) -> DataFrame:
+              max_hot: int = 1000, hot: list | None = None) -> DataFrame:
     """Inner join ``left.left_key == right.right_key`` with hot right keys split ``salts`` ways.
 
     Rows of ``right`` under a hot key are bucketed by a hash of the whole
     row; the ``left`` rows of that key are copied into every bucket.  Pass
     ``hot`` to reuse a hot-key list across several joins with one ``right``.
+    Without hot keys this is a plain equi-join.
     """
-    hot = hot if hot is not None else hot_keys(right, right_key, max_hot)
-    marks = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
-    r = (right.join(marks, right[right_key] == marks["_hot_key"], "left")
-         .withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]),
-                                                              F.lit(salts))).otherwise(F.lit(0)))
-         .drop("_hot_key", "_is_hot"))
-    l_marks = F.broadcast(hot.withColumn("_is_hot", F.lit(True)))
-    lft = (left.join(l_marks, left[left_key] == l_marks["_hot_key"], "left")
-           .withColumn("_salt", F.explode(F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                          .otherwise(F.array(F.lit(0)))))
-           .drop("_hot_key", "_is_hot"))
+    hot = hot_keys(right, right_key, max_hot) if hot is None else hot
+    if not hot:
+        return left.join(right, left[left_key] == right[right_key], "inner")
+    r_hot = F.col(right_key).isin(hot)
+    r = right.withColumn("_salt", F.when(r_hot, F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]),
+                                                       F.lit(salts))).otherwise(F.lit(0)))
+    l_hot = F.col(left_key).isin(hot)
+    lft = left.withColumn("_salt", F.explode(F.when(l_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                             .otherwise(F.array(F.lit(0)))))
     return lft.join(r, (lft[left_key] == r[right_key]) & (lft["_salt"] == r["_salt"]), "inner").drop("_salt")
 
 

@@ -14,7 +14,7 @@ from rowsmith.operators.retail import (RETAIL_HEADER, RETAIL_NAMES, RETAIL_SCHEM
                                        data_lines, parse_records)
 from rowsmith.session import new_run_id, run_folder
 from rowsmith.sources import csv_stage, targets
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_table, spread
 
 STAGE_NAME = "retail_sales"
 
@@ -28,7 +28,7 @@ def refresh(spark: SparkSession, stage: DataFrame, run: str):
     """
     extract = data_lines(stage).select("stage_file", "line_no", "record")
     run_id = new_run_id()
-    csv_stage.stage_put(extract, f"{run}/stage", run_id, STAGE_NAME)
+    L.stage_extract(extract, f"{run}/stage", run_id, STAGE_NAME)
     folder = csv_stage.stage_find(spark, f"{run}/stage/{run_id}", STAGE_NAME)
     staged = csv_stage.read_csv(spark, folder, "stage_file string, line_no string, record string")
     parsed = parse_records(staged.select(F.coalesce("record", F.lit("")).alias("record")))
@@ -47,7 +47,7 @@ def refresh_retail_sales(spark: SparkSession, source_root: str) -> DataFrame:
 def validate_retail_records(spark: SparkSession, source_root: str) -> DataFrame:
     """Each staged data line with its field count and list of problems."""
     stage = read_table(spark, source_root, "retail_stage")
-    parsed = parse_records(data_lines(stage), keep=["stage_file", "line_no"])
+    parsed = parse_records(spread(data_lines(stage)), keep=["stage_file", "line_no"])
     return parsed.select("stage_file", "line_no", "field_count", "errors")
 
 
@@ -55,7 +55,7 @@ def strict_retail_append(spark: SparkSession, stage: DataFrame, target: str) ->
     """Append every staged record only if all are valid; one audit row either way."""
     targets.ensure_table(spark, target, RETAIL_SCHEMA)
     before = targets.count_rows(spark, target)
-    parsed = parse_records(data_lines(stage))
+    parsed = parse_records(spread(data_lines(stage)))
     counts = parsed.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.size("errors") > 0).alias("bad")).first()
     read, bad = int(counts["read"]), int(counts["bad"])
     loaded = 0
@@ -78,7 +78,7 @@ def load_retail_strict(spark: SparkSession, source_root: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, stage: DataFrame, rejects_path: str) -> DataFrame:
     """Write every bad data line with its raw text and reasons; rejects never fail the job."""
-    parsed = parse_records(data_lines(stage), keep=["stage_file", "line_no", "record"])
+    parsed = parse_records(spread(data_lines(stage)), keep=["stage_file", "line_no", "record"])
     bad = parsed.where(F.size("errors") > 0).select("stage_file", "line_no", "record", "errors")
     targets.append(bad, rejects_path)
     return targets.read_target(spark, rejects_path)
@@ -112,7 +112,7 @@ def retail_replayed_records(spark: SparkSession, source_root: str) -> DataFrame:
 
 def late_records(stage: DataFrame, max_days: int = 3) -> DataFrame:
     """Valid records dated more than ``max_days`` before their file was staged."""
-    parsed = parse_records(data_lines(stage), keep=["stage_file", "line_no", "staged_at"])
+    parsed = parse_records(spread(data_lines(stage)), keep=["stage_file", "line_no", "staged_at"])
     days = F.datediff(F.to_date("staged_at"), F.col("Date"))
     return (parsed.where(F.size("errors") == 0)
             .select("stage_file", "line_no", "Record_ID", "Date", "staged_at", days.cast("int").alias("days_late"))

@@ -34,3 +34,17 @@ def register_views(spark: SparkSession, root: str, names) -> None:
     """Expose tables as temporary views so named SQL extracts can refer to them."""
     for name in names:
         read_table(spark, root, name).createOrReplaceTempView(name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Per-row CPU work (parsing, type checks, compressed CSV writes) runs one
+    task per input split; a small input stored as one Parquet row group would
+    otherwise run on one core.  Large inputs already have more splits than
+    cores, so for them this adds nothing.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: One field per match: start of line or a comma, then the field text.
-FIELD_PATTERN = r'(?:^|,)((?:"(?:[^"]|"")*")?[^,]*)'
+#: One field per match: start of line or a comma, then the field text.  The
+#: quoted part is written as an unrolled loop (runs of non-quotes separated by
+#: doubled quotes), which avoids per-character backtracking.
+FIELD_PATTERN = r'(?:^|,)((?:"[^"]*(?:""[^"]*)*")?[^,]*)'
 
 #: A field that is exactly one quoted string.
-QUOTED_PATTERN = r'^"((?:[^"]|"")*)"$'
+QUOTED_PATTERN = r'^"([^"]*(?:""[^"]*)*)"$'
 
 
 def csv_fields(line: Column) -> Column:

@@ -39,18 +39,23 @@ def parse_records(lines: DataFrame, record_col: str = "record", keep: list[str]
     """Typed retail columns, ``field_count`` and ``errors`` for each line.
 
     ``keep`` columns pass through in front.  Good lines have an empty
-    ``errors`` list; their typed columns are the values to load.
+    ``errors`` list; their typed columns are the values to load.  The cleaned
+    field texts get their own projection so each is computed once and then
+    shared by the type checks and the typed values.
     """
-    fields = F.col("_fields")
+    keep = keep or []
     n = len(RETAIL_SPECS)
-    values = [null_tokens(unquote(F.try_element_at(fields, F.lit(i + 1))), NULL_TOKENS) for i in range(n)]
-    typed, errors = conform_columns(values, RETAIL_SPECS)
-    split = lines.select(*[F.col(k) for k in (keep or [])], csv_fields(F.col(record_col)).alias("_fields"))
-    good_count = F.size(fields) == n
-    return split.select(
-        *[F.col(k) for k in (keep or [])],
+    split = lines.select(*keep, csv_fields(F.col(record_col)).alias("_fields"))
+    cleaned = split.select(
+        *keep, F.size("_fields").cast("int").alias("field_count"),
+        *[null_tokens(unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1))), NULL_TOKENS).alias(f"_v{i}")
+          for i in range(n)])
+    typed, errors = conform_columns([F.col(f"_v{i}") for i in range(n)], RETAIL_SPECS)
+    good_count = F.col("field_count") == n
+    return cleaned.select(
+        *keep,
         *[F.when(good_count, t).alias(s.name) for t, s in zip(typed, RETAIL_SPECS)],
-        F.size(fields).cast("int").alias("field_count"),
+        "field_count",
         F.when(good_count, errors).otherwise(F.array(F.lit("fields"))).alias("errors"))
 
 

@@ -129,11 +129,11 @@ def late_retail_records(spark: SparkSession, source_root: str, max_days: int = 3
 RETAIL_PARSED_CTE = r"""
 WITH src AS (
   SELECT stage_file, staged_at, line_no, record,
-         regexp_extract_all(record, '(?:^|,)((?:"(?:[^"]|"")*")?[^,]*)', 1) AS f
+         regexp_extract_all(record, '(?:^|,)((?:"[^"]*(?:""[^"]*)*")?[^,]*)', 1) AS f
   FROM retail_stage WHERE line_no > 1
 ), uq AS (
-  SELECT *, list_transform(f, lambda x: CASE WHEN regexp_matches(x, '^"((?:[^"]|"")*)"$')
-                                        THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"$', 1), '""', '"')
+  SELECT *, list_transform(f, lambda x: CASE WHEN regexp_matches(x, '^"([^"]*(?:""[^"]*)*)"$')
+                                        THEN replace(regexp_extract(x, '^"([^"]*(?:""[^"]*)*)"$', 1), '""', '"')
                                         ELSE x END) AS u0
   FROM src
 ), v AS (

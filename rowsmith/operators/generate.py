@@ -159,25 +159,134 @@ def generate_customers(spark: SparkSession, n: int, seed: int, as_of: dt.date =
         draw_int(seed, t, "points", i, 0, 5000).alias("LoyaltyPoints"))
 
 
-def resample_like(spark: SparkSession, source: DataFrame, n: int, seed: int, key: str, table: str) -> DataFrame:
-    """``n`` new rows whose non-key columns each copy an independently drawn source row's value.
+def resample_columns(ids: DataFrame, source: DataFrame, columns: list[str], seed: int, table: str) -> DataFrame:
+    """Add ``columns`` to ``ids`` (which has an ``id`` column), each copied from an independently drawn source row.
 
-    Each column keeps the source's distribution (nulls and odd values
-    included); the key is a fresh UUID text.  The source is numbered once by
-    a distributed sort, and each column is one join of drawn numbers.
+    Each column keeps the source's distribution, nulls and odd values
+    included.  The source is numbered once by a distributed sort, and each
+    column is one equi-join on a drawn row number.
     """
-    cols = [c for c in source.columns if c != key]
-    indexed = dense_index(source.select(*cols), [F.col(f"`{c}`").asc_nulls_first() for c in cols], "_ridx")
+    indexed = dense_index(source.select(*columns), [F.col(f"`{c}`").asc_nulls_first() for c in columns], "_ridx")
     size = indexed.count()
     if size == 0:
         raise NoParentsError(f"{table} has no rows to learn from")
-    out = spark.range(n).select("id", *[draw_index(seed, table, c, F.col("id"), size).alias(f"_i{j}")
-                                        for j, c in enumerate(cols)])
-    out = out.withColumn(key, uuid_text(seed, table, F.col("id")))
-    for j, c in enumerate(cols):
+    out = ids.select("*", *[draw_index(seed, table, c, F.col("id"), size).alias(f"_i{j}")
+                            for j, c in enumerate(columns)])
+    for j, c in enumerate(columns):
         values = indexed.select(F.col("_ridx").alias(f"_i{j}"), F.col(f"`{c}`"))
         out = out.join(values, f"_i{j}", "left").drop(f"_i{j}")
-    return out.select(*source.columns)
+    return out
+
+
+def resample_like(spark: SparkSession, source: DataFrame, n: int, seed: int, key: str, table: str) -> DataFrame:
+    """``n`` new rows whose non-key columns each copy an independently drawn source row's value.
+
+    The key is a fresh UUID text.
+    """
+    cols = [c for c in source.columns if c != key]
+    ids = spark.range(n).withColumn(key, uuid_text(seed, table, F.col("id")))
+    return resample_columns(ids, source, cols, seed, table).select(*source.columns)
+
+
+def repeat_rows(df: DataFrame, share: float, seed: int, table: str) -> DataFrame:
+    """Duplicate each row with probability ``share`` (a hash draw on ``id``), as exact repeats."""
+    per_million = int(round(share * 1_000_000))
+    copies = F.when(draw_index(seed, table, "repeat", F.col("id"), 1_000_000) < per_million,
+                    F.array(F.lit(1), F.lit(2))).otherwise(F.array(F.lit(1)))
+    return df.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
+def fan_out_profile(parents: DataFrame, parent_key: str, children: DataFrame, child_ref: str) -> DataFrame:
+    """Children per distinct parent key (zeros included), one row per parent: column ``fan_out``."""
+    keys = parents.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_k")).distinct()
+    counts = (children.where(F.col(child_ref).isNotNull()).groupBy(F.col(child_ref).alias("_k"))
+              .agg(F.count(F.lit(1)).alias("fan_out")))
+    return keys.join(counts, "_k", "left").select(F.coalesce("fan_out", F.lit(0)).alias("fan_out"))
+
+
+def link_stats(parents: DataFrame, parent_key: str, children: DataFrame, child_ref: str) -> dict:
+    """Rows, null references, orphan rows and the exact-repeat share of a child table."""
+    keys = parents.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_k")).distinct() \
+        .withColumn("_hit", F.lit(True))
+    refs = children.groupBy(F.col(child_ref).alias("_k")).agg(F.count(F.lit(1)).alias("n"))
+    row = refs.join(keys, "_k", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("n"))),
+                   F.lit(0)).alias("orphans")).first()
+    distinct_rows = children.distinct().count()
+    rows = int(row["rows"])
+    return {"rows": rows, "nulls": int(row["nulls"]), "orphans": int(row["orphans"]),
+            "repeat_share": (rows - distinct_rows) / rows if rows else 0.0}
+
+
+def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str, source_parents: DataFrame,
+                  source_children: DataFrame, child_key: str, child_ref: str, scale: float, seed: int,
+                  table: str) -> DataFrame:
+    """Child rows for ``new_parents`` following the source's fan-out, orphan, null and repeat rates.
+
+    Each new parent draws its number of children from the source's
+    children-per-parent distribution (so heavy parents stay heavy); orphan
+    and null references are added at the source's rates times ``scale``.
+    """
+    stats = link_stats(source_parents, parent_key, source_children, child_ref)
+    fan = dense_index(fan_out_profile(source_parents, parent_key, source_children, child_ref),
+                      [F.col("fan_out")], "_fidx")
+    n_fan = fan.count()
+    if n_fan == 0:
+        raise NoParentsError(f"{table}: no parent keys to learn fan-out from")
+    drawn = (new_parents.select(F.col(parent_key).alias("_parent"))
+             .withColumn("_fidx", draw_index(seed, table, "fan_out", F.col("_parent"), n_fan))
+             .join(fan, "_fidx")
+             # sequence(1, 0) would count down, so a parent without children gets an empty list.
+             .select("_parent", F.explode(F.when(F.col("fan_out") > 0, F.sequence(F.lit(1), F.col("fan_out")))
+                                          .otherwise(F.array().cast("array<int>"))).alias("_ord"))
+             .select(F.col("_parent").alias(child_ref),
+                     F.concat_ws(":", F.col("_parent"), F.col("_ord").cast("string")).alias("_rid")))
+    n_orphans, n_nulls = int(round(stats["orphans"] * scale)), int(round(stats["nulls"] * scale))
+    extra = spark.range(n_orphans + n_nulls).select(
+        F.when(F.col("id") < n_orphans, uuid_text(seed, table + ":orphan", F.col("id"))).alias(child_ref),
+        F.concat(F.lit("extra:"), F.col("id").cast("string")).alias("_rid"))
+    ids = drawn.unionByName(extra).withColumn("id", F.col("_rid"))
+    cols = [c for c in source_children.columns if c not in (child_key, child_ref)]
+    rows = resample_columns(ids.withColumn(child_key, uuid_text(seed, table, F.col("_rid"))),
+                            source_children, cols, seed, table)
+    return repeat_rows(rows, stats["repeat_share"], seed, table).select(*source_children.columns)
+
+
+#: Parent links of the customer-source tables: child -> (its key, reference column, parent, parent key).
+SOURCE_LINKS = {
+    "customer_addresses": ("AddressID", "CustomerID", "customers", "CustomerID"),
+    "customer_orders": ("OrderID", "CustomerID", "customers", "CustomerID"),
+    "customer_support_tickets": ("TicketID", "CustomerID", "customers", "CustomerID"),
+    "customer_payments": ("PaymentID", "OrderID", "customer_orders", "OrderID"),
+    "order_items": ("OrderItemID", "OrderID", "customer_orders", "OrderID"),
+}
+
+
+def synthesize_linked(spark: SparkSession, sources: dict[str, DataFrame], scale: float, seed: int,
+                      write) -> dict[str, DataFrame]:
+    """A linked customer-source set ``scale`` times the size of ``sources``.
+
+    Customers are resampled column by column with the source's repeat share;
+    every child table follows its parent's new keys by the learned fan-out.
+    Each generated table is handed to ``write(name, frame)`` and read back
+    from what it returns, so children link to the materialised parents.
+    """
+    customers = sources["customers"]
+    n = int(round(customers.count() * scale))
+    share = link_stats(customers, "CustomerID", customers, "CustomerID")["repeat_share"]
+    made = {"customers": write("customers", repeat_rows(
+        resample_like(spark, customers, n, seed, "CustomerID", "customers").withColumn("id", F.col("CustomerID")),
+        share, seed, "customers").drop("id"))}
+    for child in ("customer_addresses", "customer_orders", "customer_support_tickets", "customer_payments",
+                  "order_items"):
+        key, ref, parent, parent_key = SOURCE_LINKS[child]
+        new_parents = made[parent].select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
+        frame = grow_children(spark, new_parents, parent_key, sources[parent], sources[child], key, ref,
+                              scale, seed, child)
+        made[child] = write(child, frame)
+    return made
 
 
 def like_sample(spark: SparkSession, sample_rows: list, schema, n: int, seed: int, key: str, table: str) -> DataFrame:

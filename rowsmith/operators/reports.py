@@ -77,7 +77,8 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
                             F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
                             F.lit(None).cast("bigint").alias("key_values"),
                             F.lit(None).cast("bigint").alias("repeated_keys"))
-    kc = key_counts(df, first).where(F.col("k").isNotNull())
+    # Key counts come from the row groups, so the table is scanned once.
+    kc = per_row.groupBy(F.col(f"`{first}`").alias("k")).agg(F.sum("n").alias("n")).where(F.col("k").isNotNull())
     key_stats = kc.agg(F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("bigint").alias("distinct_rows"),
                        F.count(F.lit(1)).cast("bigint").alias("key_values"),
                        F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_keys"))
@@ -113,6 +114,28 @@ def top_values(df: DataFrame, table_name: str, column: str, k: int = 5) -> DataF
         (F.col("n") / F.col("total")).cast("double").alias("share"))
 
 
+def top_values_by_column(df: DataFrame, table_name: str, columns: list[str], k: int = 5) -> DataFrame:
+    """``top_values`` for several columns of one table in a single scan.
+
+    The columns are stacked as (column_name, value) pairs and counted in one
+    aggregate.  The per-column ranking filter ``rank <= k`` lets Spark keep
+    only k rows per column in each partition before the window's shuffle, so
+    no task sees all distinct values of a column.
+    """
+    from pyspark.sql import Window
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("k"))
+                                for c in columns]))
+    kc = (df.select(pairs.alias("p")).select("p.*")
+          .groupBy("column_name", "k").agg(F.count(F.lit(1)).alias("n")))
+    totals = kc.groupBy("column_name").agg(F.sum("n").alias("total"))
+    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("k").asc())
+    top = kc.where(F.col("k").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.join(totals, "column_name").select(
+        F.lit(table_name).alias("table_name"), "column_name", F.col("rank").cast("int").alias("rank"),
+        F.col("k").alias("value"), F.col("n").cast("bigint").alias("rows"),
+        (F.col("n") / F.col("total")).cast("double").alias("share"))
+
+
 def _sketchable(c: Column, data_type: T.DataType) -> Column:
     """HLL sketches take integers, strings and binaries; other values go in as their exact text."""
     if isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):

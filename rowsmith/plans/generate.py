@@ -92,3 +92,34 @@ def append_sample_like_customers(spark: SparkSession, source_root: str, n: int =
     run = run_folder(spark, "sample_like_customers")
     return append_sample_like(spark, read_table(spark, source_root, "customers"), f"{run}/target/customers",
                               f"{run}/stage/customers", n, seed)
+
+
+def synthesize_linked_sources(spark: SparkSession, source_root: str, scale: float = 2.0,
+                              seed: int = DEFAULT_SEED) -> DataFrame:
+    """A linked customer-source set ``scale`` times larger, written as Parquet tables in a run folder.
+
+    Returns one row per generated table comparing it with its source: rows,
+    null and orphan references, and exact repeated rows.
+    """
+    from rowsmith.sources.tables import CUSTOMER_SOURCE_TABLES
+    run = run_folder(spark, "synthesize_linked")
+    sources = {t: read_table(spark, source_root, t) for t in CUSTOMER_SOURCE_TABLES}
+
+    def write(name: str, frame: DataFrame) -> DataFrame:
+        targets.replace(frame, f"{run}/{name}")
+        return targets.read_target(spark, f"{run}/{name}")
+
+    made = G.synthesize_linked(spark, sources, scale, seed, write)
+    rows = []
+    for name in CUSTOMER_SOURCE_TABLES:
+        for label, frames in (("source", sources), ("generated", made)):
+            if name == "customers":
+                stats = G.link_stats(frames[name], "CustomerID", frames[name], "CustomerID")
+                stats["nulls"] = stats["orphans"] = 0
+            else:
+                _, ref, parent, parent_key = G.SOURCE_LINKS[name]
+                stats = G.link_stats(frames[parent], parent_key, frames[name], ref)
+            rows.append((name, label, stats["rows"], stats["nulls"], stats["orphans"],
+                         float(round(stats["repeat_share"], 6))))
+    return spark.createDataFrame(rows, "table_name string, side string, rows bigint, null_refs bigint, "
+                                       "orphan_rows bigint, repeat_share double")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators import quality as Q
 from rowsmith.operators.reports import (column_profile, money_quantiles, orphan_keys, repeated_rows,
-                                        top_values, union_all)
+                                        top_values_by_column, union_all)
 from rowsmith.session import run_folder
 from rowsmith.sources import targets
 from rowsmith.sources.tables import CUSTOMER_SOURCE_TABLES, DOMAIN_TABLES, read_table
@@ -97,7 +97,9 @@ def orphan_keys_report(spark: SparkSession, source_root: str) -> DataFrame:
 
 def join_key_skew(spark: SparkSession, source_root: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent values of every join key column, with their share of rows."""
-    return union_all([top_values(read_table(spark, source_root, t), t, c, k) for t, c in JOIN_KEYS])
+    tables = list(dict.fromkeys(t for t, _ in JOIN_KEYS))
+    return union_all([top_values_by_column(read_table(spark, source_root, t), t,
+                                           [c for tt, c in JOIN_KEYS if tt == t], k) for t in tables])
 
 
 def _score_sql(table: str, cond: str) -> str:

@@ -79,3 +79,12 @@ def test_sample_like_rows(spark, customers, tmp_path):
         assert len({r[col] for r in rows}) <= 5
     with pytest.raises(Exception):
         P.append_sample_like(spark, customers.where("false"), str(tmp_path / "t2"), str(tmp_path / "s2"))
+
+
+def test_linked_synthesis_keeps_links_and_rates(spark, small):
+    stats = {(r["table_name"], r["side"]): r for r in P.synthesize_linked_sources(spark, small, scale=2.0).collect()}
+    for table in ("customers", "customer_addresses", "customer_orders", "customer_payments",
+                  "customer_support_tickets", "order_items"):
+        src, gen = stats[(table, "source")], stats[(table, "generated")]
+        assert gen["null_refs"] == 2 * src["null_refs"] and gen["orphan_rows"] == 2 * src["orphan_rows"]
+        assert 1.3 * src["rows"] <= gen["rows"] <= 2.8 * src["rows"]

@@ -40,6 +40,27 @@ def direct_load(spark: SparkSession, source_root: str, name: str, run: str | Non
     return audit, target
 
 
+def extract(spark: SparkSession, source_root: str, name: str) -> DataFrame:
+    """The named extract with its sources' own types, checked against its declared schema."""
+    spec = resolve_extract(name, "staged")
+    return validate_extract(run_extract(spark, source_root, spec), spec)
+
+
+def customer_full(spark: SparkSession, source_root: str) -> DataFrame:
+    """One row per customer address with the customer's details; customers without an address drop out."""
+    return extract(spark, source_root, "customer_full")
+
+
+def order_payments(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each order item with its order and every payment of that order; unpaid orders drop out."""
+    return extract(spark, source_root, "order_payments")
+
+
+def customer_tickets(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each support ticket with the raising customer's details."""
+    return extract(spark, source_root, "customer_tickets")
+
+
 def load_customer_full_staged(spark: SparkSession, source_root: str) -> DataFrame:
     """Customers joined to their addresses, staged and strictly appended to customer_full."""
     _, target = staged_load(spark, source_root, "customer_full")
@@ -174,3 +195,22 @@ SELECT 'customer_tickets', 'customers', count(*),
        count(*) FILTER (WHERE CustomerID IS NULL OR CustomerID NOT IN (SELECT CustomerID FROM customer_support_tickets WHERE CustomerID IS NOT NULL))
 FROM customers
 """
+
+CUSTOMER_FULL_EXTRACT_SQL = """
+SELECT c.CustomerID, c.FirstName, c.LastName, c.Email, c.PhoneNumber, c.JoinDate, c.Status, c.LoyaltyPoints,
+       a.AddressID, a.Street, a.City, a.State, a.PostalCode, a.Country
+FROM customers c JOIN customer_addresses a ON c.CustomerID = a.CustomerID
+"""
+
+ORDER_PAYMENTS_EXTRACT_SQL = """
+SELECT i.OrderItemID, i.OrderID, i.ProductName, i.Quantity, i.PricePerItem, o.CustomerID, o.OrderDate,
+       o.OrderStatus, o.TotalAmount, p.PaymentID, p.PaymentDate, p.PaymentAmount, p.PaymentMethod
+FROM order_items i JOIN customer_orders o ON i.OrderID = o.OrderID
+JOIN customer_payments p ON o.OrderID = p.OrderID
+"""
+
+CUSTOMER_TICKETS_EXTRACT_SQL = """
+SELECT t.TicketID, t.CustomerID, t.IssueType, t.Description, t.TicketDate, t.ResolutionStatus, c.FirstName,
+       c.LastName, c.Email, c.PhoneNumber, c.JoinDate, c.Status, c.LoyaltyPoints
+FROM customer_support_tickets t JOIN customers c ON t.CustomerID = c.CustomerID
+"""

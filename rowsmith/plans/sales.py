@@ -77,6 +77,19 @@ def stage_and_strict_append(spark: SparkSession, df: DataFrame, specs, name: str
     return audit, target
 
 
+def product_sales(spark: SparkSession, source_root: str) -> DataFrame:
+    """Gross, net and tax totals per product over all sales order items."""
+    return project_positional(product_totals(read_table(spark, source_root, "salesorderitems")),
+                              [name for name, _ in PRODUCT_SALES_COLUMNS])
+
+
+def sales_business_rows(spark: SparkSession, source_root: str) -> DataFrame:
+    """The 42-column denormalised order, item and partner rows, without loading them."""
+    return sales_business(read_table(spark, source_root, "salesorders"),
+                          read_table(spark, source_root, "salesorderitems"),
+                          read_table(spark, source_root, "businesspartners"))
+
+
 def load_product_sales(spark: SparkSession, source_root: str) -> DataFrame:
     """Per-product totals of all sales order items, staged and appended to the product sales target."""
     specs = declared_columns(PRODUCT_SALES_COLUMNS)

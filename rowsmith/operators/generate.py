@@ -166,7 +166,8 @@ def resample_columns(ids: DataFrame, source: DataFrame, columns: list[str], seed
     included.  The source is numbered once by a distributed sort, and each
     column is one equi-join on a drawn row number.
     """
-    indexed = dense_index(source.select(*columns), [F.col(f"`{c}`").asc_nulls_first() for c in columns], "_ridx")
+    indexed = dense_index(source.select(*columns), [F.col(f"`{c}`").asc_nulls_first() for c in columns], "_ridx",
+                          split_ties=True)
     size = indexed.count()
     if size == 0:
         raise NoParentsError(f"{table} has no rows to learn from")
@@ -197,11 +198,11 @@ def repeat_rows(df: DataFrame, share: float, seed: int, table: str) -> DataFrame
 
 
 def fan_out_profile(parents: DataFrame, parent_key: str, children: DataFrame, child_ref: str) -> DataFrame:
-    """Children per distinct parent key (zeros included), one row per parent: column ``fan_out``."""
+    """Children per distinct parent key (zeros included): columns ``_k`` (the key) and ``fan_out``."""
     keys = parents.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_k")).distinct()
     counts = (children.where(F.col(child_ref).isNotNull()).groupBy(F.col(child_ref).alias("_k"))
               .agg(F.count(F.lit(1)).alias("fan_out")))
-    return keys.join(counts, "_k", "left").select(F.coalesce("fan_out", F.lit(0)).alias("fan_out"))
+    return keys.join(counts, "_k", "left").select("_k", F.coalesce("fan_out", F.lit(0)).alias("fan_out"))
 
 
 def link_stats(parents: DataFrame, parent_key: str, children: DataFrame, child_ref: str) -> dict:
@@ -230,8 +231,9 @@ def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str,
     and null references are added at the source's rates times ``scale``.
     """
     stats = link_stats(source_parents, parent_key, source_children, child_ref)
+    # Parent keys are distinct, so (fan_out, key) is a total order and long runs of equal counts still split.
     fan = dense_index(fan_out_profile(source_parents, parent_key, source_children, child_ref),
-                      [F.col("fan_out")], "_fidx")
+                      [F.col("fan_out"), F.col("_k")], "_fidx").drop("_k")
     n_fan = fan.count()
     if n_fan == 0:
         raise NoParentsError(f"{table}: no parent keys to learn fan-out from")

@@ -52,13 +52,22 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return lft.join(r, (lft[left_key] == r[right_key]) & (lft["_salt"] == r["_salt"]), "inner").drop("_salt")
 
 
-def dense_index(df: DataFrame, order_cols: list, name: str = "idx") -> DataFrame:
+def dense_index(df: DataFrame, order_cols: list, name: str = "idx", split_ties: bool = False) -> DataFrame:
     """Add ``name`` = 0..n-1 following ``order_cols`` (a total order, or ties of equal rows).
 
-    The result is checkpointed so both uses of the sorted data see one
-    partitioning; the work folder comes from the session's checkpoint dir.
+    A range-partitioned sort cannot split a long run of equal sort keys, so
+    with ``split_ties`` each row gets a tiebreak from its position in the
+    input; use it only when tied rows are identical, so which copy gets
+    which number does not change the result.  The result is checkpointed so
+    both uses of the sorted data see one partitioning; the work folder comes
+    from the session's checkpoint dir.
     """
+    if split_ties:
+        df = df.withColumn("_tie", F.monotonically_increasing_id())
+        order_cols = [*order_cols, F.col("_tie")]
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
+    if split_ties:
+        ordered = ordered.drop("_tie")
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33)).checkpoint(eager=True)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per partition: a single-partition window over it is tiny.

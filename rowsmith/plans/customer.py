@@ -8,7 +8,6 @@ return the rows that run appended to its target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsmith.operators import load as L
 from rowsmith.operators.extracts import resolve_extract, run_extract, validate_extract

@@ -13,8 +13,8 @@ def salvage(spark: SparkSession, responses: DataFrame, rejects_path: str, id_col
             text_col: str = "text") -> DataFrame:
     """(id, status, records) per response; rejected texts go to ``rejects_path`` with their text.
 
-    Rejects never fail the job.  One pass computes the outcome; the rejects
-    are written from it and the outcome is returned.
+    Rejects never fail the job.  The rejects are written first; the returned
+    outcome is the same lazy parse, evaluated again when it is read.
     """
     parsed = responses.select(F.col(id_col), F.col(text_col), salvage_records(F.col(text_col)).alias("_s"))
     rejects = parsed.where(F.col("_s.status") == "rejected").select(id_col, text_col)

@@ -162,3 +162,18 @@ def test_report_renders_and_collapses(spark):
     _, none_lists, none_summary = lineage.impact(spark, assets, edges, "dags/other.py")
     empty = G.render_report(none_lists, none_summary).first()
     assert empty["collapsed"] is False and "0 direct and 0 indirect" in empty["report"]
+
+
+def test_direct_and_indirect_are_disjoint(spark, odd):
+    from pyspark.sql import functions as F
+    assets = spark.read.parquet(f"{odd}/lineage_assets.parquet")
+    edges = spark.read.parquet(f"{odd}/lineage_edges.parquet")
+    names = [r["name"] for r in G.jobs(assets).where(F.col("name").isNotNull()).select("name").distinct().collect()]
+    matched = lineage.match(spark, assets, ",".join(f"dags/{n}.py" for n in names))
+    rows = G.impacts(assets, edges, matched)
+    key = ["file", "name", "connection_id", "asset_name"]
+    direct = rows.where("kind = 'direct'").select(*key)
+    indirect = rows.where("kind = 'indirect'").select(*key)
+    overlap = direct.join(indirect, [direct[c].eqNullSafe(indirect[c]) for c in key], "inner")
+    assert overlap.count() == 0
+    assert rows.groupBy("file", "kind", *key[1:]).count().where("count > 1").count() == 0

@@ -101,3 +101,14 @@ def test_strict_load_appends_all_good_rows(spark, tmp_path):
 ])
 def test_retail_reports_match_sql(spark, odd, name, sql):
     assert_same_bag(getattr(retail, name)(spark, odd), odd, sql)
+
+
+def test_refresh_twice_equals_once(spark, small, tmp_path):
+    stage = spark.read.parquet(f"{small}/retail_stage.parquet")
+    run = str(tmp_path / "run")
+    first, target = retail.refresh(spark, stage, run)
+    once = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
+    second, _ = retail.refresh(spark, stage, run)
+    twice = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
+    assert once == twice and second.rows_after == first.rows_after == first.rows_loaded
+    assert first.rows_read == first.rows_loaded + first.rows_rejected

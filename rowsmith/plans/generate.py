@@ -123,3 +123,30 @@ def synthesize_linked_sources(spark: SparkSession, source_root: str, scale: floa
                          float(round(stats["repeat_share"], 6))))
     return spark.createDataFrame(rows, "table_name string, side string, rows bigint, null_refs bigint, "
                                        "orphan_rows bigint, repeat_share double")
+
+
+def seed_sources(spark: SparkSession, target_root: str, n: int, seed: int = DEFAULT_SEED,
+                 as_of: dt.date = G.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Generate the six linked customer-source tables and insert each into its target by name.
+
+    Customers come first; addresses, orders and tickets draw their parents
+    from the new customers, then payments and items from the new orders, so
+    no generated row is an orphan.  Every table gets ``n`` rows.  Targets are
+    created with the generated schema if absent.
+    """
+    made = {}
+
+    def insert(name: str, frame: DataFrame) -> DataFrame:
+        path = f"{target_root}/{name}"
+        targets.ensure_table(spark, path, frame.schema)
+        targets.append_existing_by_name(spark, frame, path)
+        made[name] = frame
+        return targets.read_target(spark, path)
+
+    customers = insert("customers", G.generate_customers(spark, n, seed, as_of))
+    insert("customer_addresses", G.generate_addresses(spark, customers, n, seed))
+    orders = insert("customer_orders", G.generate_orders(spark, customers, n, seed, as_of))
+    insert("customer_support_tickets", G.generate_tickets(spark, customers, n, seed, as_of))
+    insert("customer_payments", G.generate_payments(spark, orders, n, seed, as_of))
+    insert("order_items", G.generate_order_items(spark, orders, n, seed))
+    return made

@@ -28,6 +28,35 @@ def stage_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.load(landing)
 
 
+def staged_file_stream(spark: SparkSession, stage_dir: str, pattern: str = "*.gz",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Staged CSV files as a stream of their lines: (stage_file, staged_at, line_no, record).
+
+    Each file is read whole (gzip is decompressed on read) and split into
+    lines, so every micro-batch holds complete files and line numbers are
+    exact.  A staged file is a bounded batch of records, so one file per row
+    stays small.  ``staged_at`` is the file's modification time.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", pattern))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.load(stage_dir).select(
+        F.col("_metadata.file_name").alias("stage_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("staged_at"),
+        F.col("value"))
+    lines = files.select("stage_file", "staged_at",
+                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "record"))
+    return lines.select("stage_file", "staged_at", (F.col("pos") + 1).cast("int").alias("line_no"), "record")
+
+
+def ingest_staged_files(spark: SparkSession, stage_dir: str, target: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None) -> None:
+    """Load the good lines of every newly staged CSV file into ``target``; skip bad lines."""
+    lines = staged_file_stream(spark, stage_dir, max_files_per_trigger=max_files_per_trigger)
+    good = good_rows(parse_records(data_lines(lines), keep=["stage_file"]), keep=["stage_file"])
+    _run(good.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

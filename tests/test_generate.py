@@ -88,3 +88,18 @@ def test_linked_synthesis_keeps_links_and_rates(spark, small):
         src, gen = stats[(table, "source")], stats[(table, "generated")]
         assert gen["null_refs"] == 2 * src["null_refs"] and gen["orphan_rows"] == 2 * src["orphan_rows"]
         assert 1.3 * src["rows"] <= gen["rows"] <= 2.8 * src["rows"]
+
+
+def test_seeded_sources_link_without_orphans(spark, tmp_path):
+    root = str(tmp_path / "seed")
+    P.seed_sources(spark, root, 200, seed=4)
+    read = {t: spark.read.parquet(f"{root}/{t}") for t in ("customers", "customer_addresses", "customer_orders",
+                                                          "customer_support_tickets", "customer_payments",
+                                                          "order_items")}
+    assert all(df.count() == 200 for df in read.values())
+    for child, ref, parent in (("customer_addresses", "CustomerID", "customers"),
+                               ("customer_orders", "CustomerID", "customers"),
+                               ("customer_support_tickets", "CustomerID", "customers"),
+                               ("customer_payments", "OrderID", "customer_orders"),
+                               ("order_items", "OrderID", "customer_orders")):
+        assert read[child].join(read[parent], ref, "left_anti").count() == 0

@@ -111,12 +111,16 @@ def typed_value(v: Column, spec: ColumnSpec) -> tuple[Column, Column]:
 def conform_columns(values: list[Column], specs: list[ColumnSpec]) -> tuple[list[Column], Column]:
     """Typed columns plus the ``_errors`` array for parallel text values and specs."""
     typed_cols, reasons = [], []
+    no_error = F.array().cast("array<string>")
     for v, spec in zip(values, specs):
         typed, reason = typed_value(v, spec)
         typed_cols.append(typed.cast(spec.data_type).alias(spec.name))
+        if isinstance(spec.data_type, T.StringType) and not spec.max_length:
+            continue  # unbounded text always fits
+        # One-element or empty arrays joined by concat keep the check inside generated code.
         reasons.append(F.when(v.isNotNull() & reason.isNotNull(),
-                              F.concat(F.lit(spec.name + ":"), reason)))
-    errors = F.filter(F.array(*reasons), lambda e: e.isNotNull())
+                              F.array(F.concat(F.lit(spec.name + ":"), reason))).otherwise(no_error))
+    errors = F.concat(*reasons) if reasons else no_error
     return typed_cols, errors
 
 

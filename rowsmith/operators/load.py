@@ -42,6 +42,20 @@ class LoadAudit:
             "rows_before bigint, rows_read bigint, rows_loaded bigint, rows_rejected bigint, "
             "rows_after bigint, status string")
 
+    def check(self) -> "LoadAudit":
+        """Raise unless read = loaded + rejected and, for appends, after = before + loaded."""
+        if self.rows_read != self.rows_loaded + self.rows_rejected:
+            raise RuntimeError(f"audit mismatch: read {self.rows_read} != loaded + rejected")
+        if self.status != "replaced" and self.rows_after != self.rows_before + self.rows_loaded:
+            raise RuntimeError(f"audit mismatch: after {self.rows_after} != before {self.rows_before} "
+                               f"+ loaded {self.rows_loaded}")
+        return self
+
+    def publish(self, spark: SparkSession, path: str) -> "LoadAudit":
+        """Append this audit row to the audit table at ``path``."""
+        self.frame(spark).coalesce(1).write.mode("append").parquet(path)
+        return self
+
 
 def guard_non_empty(df: DataFrame, on_empty: str = "skip") -> bool:
     """Apply a policy to an empty input: ``skip`` (False), ``fail`` (raise) or ``load`` (True)."""
@@ -100,7 +114,7 @@ def strict_append(spark: SparkSession, staged: DataFrame, specs: list[ColumnSpec
         raise
     n = int(obs.get.get("n", 0))
     after = targets.count_rows(spark, target)
-    return LoadAudit(before, n, n, 0, after)
+    return LoadAudit(before, n, n, 0, after).check()
 
 
 def skip_bad_load(spark: SparkSession, conformed: DataFrame, specs: list[ColumnSpec], target: str,
@@ -125,7 +139,7 @@ def skip_bad_load(spark: SparkSession, conformed: DataFrame, specs: list[ColumnS
     metrics = obs.get
     read, bad = int(metrics.get("read", 0)), int(metrics.get("bad", 0))
     after = targets.count_rows(spark, target)
-    return LoadAudit(before, read, read - bad, bad, after)
+    return LoadAudit(before, read, read - bad, bad, after, "loaded" if mode == "append" else "replaced").check()
 
 
 def direct_append(spark: SparkSession, extract: DataFrame, specs: list[ColumnSpec], target: str,
@@ -153,4 +167,4 @@ def direct_append(spark: SparkSession, extract: DataFrame, specs: list[ColumnSpe
     finally:
         bound.unpersist()
     after = targets.count_rows(spark, target)
-    return LoadAudit(before, n, n, 0, after)
+    return LoadAudit(before, n, n, 0, after).check()

@@ -25,7 +25,7 @@ def staged_load(spark: SparkSession, source_root: str, name: str, run: str | Non
     folder = L.stage_extract(extract, f"{run}/stage", new_run_id(), name)
     staged = L.read_staged(spark, folder, list(spec.columns))
     target = f"{run}/target/{name}"
-    audit = L.strict_append(spark, staged, list(spec.columns), target)
+    audit = L.strict_append(spark, staged, list(spec.columns), target).publish(spark, f"{run}/audit/{name}")
     return audit, target
 
 
@@ -35,7 +35,7 @@ def direct_load(spark: SparkSession, source_root: str, name: str, run: str | Non
     extract = validate_extract(run_extract(spark, source_root, spec), spec)
     run = run or run_folder(spark, f"append_{name}")
     target = f"{run}/target/{name}"
-    audit = L.direct_append(spark, extract, list(spec.columns), target)
+    audit = L.direct_append(spark, extract, list(spec.columns), target).publish(spark, f"{run}/audit/{name}")
     return audit, target
 
 

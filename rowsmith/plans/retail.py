@@ -35,6 +35,7 @@ def refresh(spark: SparkSession, stage: DataFrame, run: str):
     target = f"{run}/target/retail_sales"
     audit = L.skip_bad_load(spark, parsed.withColumnRenamed("errors", "_errors"), RETAIL_SPECS, target,
                             mode="overwrite")
+    audit.publish(spark, f"{run}/audit/retail_sales")
     return audit, target
 
 

@@ -74,6 +74,7 @@ def stage_and_strict_append(spark: SparkSession, df: DataFrame, specs, name: str
     target = f"{run}/target/{name}"
     targets.ensure_table(spark, target, spark_schema(specs))
     audit = L.strict_append(spark, L.read_staged(spark, folder, specs), specs, target)
+    audit.publish(spark, f"{run}/audit/{name}")
     return audit, target
 
 

@@ -21,14 +21,19 @@ def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
     """Keys holding more than 1/``max_hot`` of the rows.
 
     At most ``max_hot`` keys can pass that bar, so the list is bounded by
-    construction and safe to hold on the driver and ship to every task.
+    construction and safe to hold on the driver and ship to every task.  One
+    job returns the ``max_hot`` most frequent keys together with the row
+    total, from the same grouped counts.
     """
-    total = df.count()
-    threshold = max(total // max_hot, 1)
-    rows = (df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > threshold).where(F.col("_hot_key").isNotNull())
-            .orderBy(F.col("_n").desc()).limit(max_hot).collect())
-    return [r["_hot_key"] for r in rows]
+    counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+    top = (counts.where(F.col("_hot_key").isNotNull()).orderBy(F.col("_n").desc()).limit(max_hot)
+           .withColumn("_total", F.lit(False)))
+    total = counts.agg(F.sum("_n").alias("_n")).select(
+        F.lit(None).cast(counts.schema["_hot_key"].dataType).alias("_hot_key"), "_n", F.lit(True).alias("_total"))
+    rows = top.unionByName(total).collect()
+    total_rows = next((r["_n"] for r in rows if r["_total"]), 0) or 0
+    threshold = max(total_rows // max_hot, 1)
+    return [r["_hot_key"] for r in rows if not r["_total"] and r["_n"] > threshold]
 
 
 def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, salts: int = 16,
@@ -36,9 +41,10 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     """Inner join ``left.left_key == right.right_key`` with hot right keys split ``salts`` ways.
 
     Rows of ``right`` under a hot key are bucketed by a hash of the whole
-    row; the ``left`` rows of that key are copied into every bucket.  Pass
-    ``hot`` to reuse a hot-key list across several joins with one ``right``.
-    Without hot keys this is a plain equi-join.
+    row; the ``left`` rows of that key are copied into every bucket, so pass
+    the side with fewer rows per key as ``left``.  Pass ``hot`` to reuse a
+    hot-key list across several joins with one ``right``.  Without hot keys
+    this is a plain equi-join.
     """
     hot = hot_keys(right, right_key, max_hot) if hot is None else hot
     if not hot:

@@ -177,3 +177,16 @@ def test_direct_and_indirect_are_disjoint(spark, odd):
     overlap = direct.join(indirect, [direct[c].eqNullSafe(indirect[c]) for c in key], "inner")
     assert overlap.count() == 0
     assert rows.groupBy("file", "kind", *key[1:]).count().where("count > 1").count() == 0
+
+
+def test_push_events_from_json(spark, tmp_path):
+    from rowsmith.sources.events import read_push_events
+    # Made-up push events: a normal commit, a null commit list, a field that is not an array.
+    lines = ['{"commits": [{"added": ["dags/a.py"], "modified": ["dags/b.py"], "removed": []}]}',
+             '{"commits": null}',
+             '{"commits": [{"added": "dags/c.py", "modified": ["dags/a.py", ""], "removed": null}]}',
+             '{"ref": "main"}']
+    path = tmp_path / "events.json"
+    path.write_text("\n".join(lines) + "\n")
+    paths = sorted(r[0] for r in lineage.changed_files(read_push_events(spark, str(path))).collect())
+    assert paths == ["dags/a.py", "dags/b.py"]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.draws import draw_cents, draw_index, draw_int, pick, uuid_text
-from rowsmith.operators.skew import dense_index
+from rowsmith.operators.skew import dense_index_with_count
 
 DEFAULT_AS_OF = dt.date(2026, 6, 30)
 
@@ -54,8 +54,7 @@ class NoParentsError(RuntimeError):
 def indexed_parents(parents: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Distinct non-null parent keys numbered 0..P-1 in key order, and P."""
     keys = parents.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent")).distinct()
-    indexed = dense_index(keys, ["_parent"], "_pidx")
-    count = indexed.count()
+    indexed, count = dense_index_with_count(keys, ["_parent"], "_pidx")
     if count == 0:
         raise NoParentsError(f"no non-null {key} values to draw parents from")
     return indexed, count
@@ -166,9 +165,9 @@ def resample_columns(ids: DataFrame, source: DataFrame, columns: list[str], seed
     included.  The source is numbered once by a distributed sort, and each
     column is one equi-join on a drawn row number.
     """
-    indexed = dense_index(source.select(*columns), [F.col(f"`{c}`").asc_nulls_first() for c in columns], "_ridx",
-                          split_ties=True)
-    size = indexed.count()
+    indexed, size = dense_index_with_count(source.select(*columns),
+                                           [F.col(f"`{c}`").asc_nulls_first() for c in columns], "_ridx",
+                                           split_ties=True)
     if size == 0:
         raise NoParentsError(f"{table} has no rows to learn from")
     out = ids.select("*", *[draw_index(seed, table, c, F.col("id"), size).alias(f"_i{j}")
@@ -232,9 +231,9 @@ def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str,
     """
     stats = link_stats(source_parents, parent_key, source_children, child_ref)
     # Parent keys are distinct, so (fan_out, key) is a total order and long runs of equal counts still split.
-    fan = dense_index(fan_out_profile(source_parents, parent_key, source_children, child_ref),
-                      [F.col("fan_out"), F.col("_k")], "_fidx").drop("_k")
-    n_fan = fan.count()
+    fan, n_fan = dense_index_with_count(fan_out_profile(source_parents, parent_key, source_children, child_ref),
+                                        [F.col("fan_out"), F.col("_k")], "_fidx")
+    fan = fan.drop("_k")
     if n_fan == 0:
         raise NoParentsError(f"{table}: no parent keys to learn fan-out from")
     drawn = (new_parents.select(F.col(parent_key).alias("_parent"))

@@ -13,7 +13,7 @@ per partition) and an offset per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,16 +58,19 @@ def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return lft.join(r, (lft[left_key] == r[right_key]) & (lft["_salt"] == r["_salt"]), "inner").drop("_salt")
 
 
-def dense_index(df: DataFrame, order_cols: list, name: str = "idx", split_ties: bool = False) -> DataFrame:
-    """Add ``name`` = 0..n-1 following ``order_cols`` (a total order, or ties of equal rows).
+def dense_index_with_count(df: DataFrame, order_cols: list, name: str = "idx",
+                           split_ties: bool = False) -> tuple[DataFrame, int]:
+    """Add ``name`` = 0..n-1 following ``order_cols`` (a total order, or ties of equal rows); also return n.
 
     A range-partitioned sort cannot split a long run of equal sort keys, so
     with ``split_ties`` each row gets a tiebreak from its position in the
     input; use it only when tied rows are identical, so which copy gets
-    which number does not change the result.  The result is checkpointed so
-    both uses of the sorted data see one partitioning; the work folder comes
-    from the session's checkpoint dir.
+    which number does not change the result.  The sorted rows are
+    checkpointed so every use sees one partitioning (the work folder comes
+    from the session's checkpoint dir).  Per-partition row counts, one small
+    row per partition, give each partition's offset and the total.
     """
+    spark = df.sparkSession
     if split_ties:
         df = df.withColumn("_tie", F.monotonically_increasing_id())
         order_cols = [*order_cols, F.col("_tie")]
@@ -75,9 +78,19 @@ def dense_index(df: DataFrame, order_cols: list, name: str = "idx", split_ties:
     if split_ties:
         ordered = ordered.drop("_tie")
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33)).checkpoint(eager=True)
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per partition: a single-partition window over it is tiny.
-    offsets = counts.select("_part", (F.sum("_cnt").over(Window.orderBy("_part")) - F.col("_cnt")).alias("_off"))
-    return (ordered.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_part"), 33)))
-            .drop("_mid", "_part", "_off"))
+    counts = sorted((r["_part"], r["_cnt"]) for r in
+                    ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).collect())
+    offsets, total = [], 0
+    for part, cnt in counts:
+        offsets.append((part, total))
+        total += cnt
+    offset_df = spark.createDataFrame(offsets, "_part bigint, _off bigint")
+    indexed = (ordered.join(F.broadcast(offset_df), "_part")
+               .withColumn(name, F.col("_off") + (F.col("_mid") - F.shiftleft(F.col("_part"), 33)))
+               .drop("_mid", "_part", "_off"))
+    return indexed, total
+
+
+def dense_index(df: DataFrame, order_cols: list, name: str = "idx", split_ties: bool = False) -> DataFrame:
+    """``dense_index_with_count`` without the count."""
+    return dense_index_with_count(df, order_cols, name, split_ties)[0]

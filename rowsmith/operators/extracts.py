@@ -1,8 +1,9 @@
 """Named SQL extracts and the join extracts built with the DataFrame API.
 
-An extract spec names its source tables, its SQL and the ordered schema of
-the target it loads.  Looking one up by name fails loudly when the name, the
-query or the schema is missing.
+An extract spec names its source tables, its SQL (with ``{table}``
+placeholders for the sources) and the ordered schema of the target it
+loads.  Looking one up by name fails loudly when the name, the query or the
+schema is missing.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.conform import ColumnSpec, declared_columns, spark_schema
-from rowsmith.sources.tables import register_views
+from rowsmith.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,14 @@ def resolve_extract(name: str, group: str = "staged", config_text: str | None =
 
 
 def run_extract(spark: SparkSession, source_root: str, spec: ExtractSpec) -> DataFrame:
-    """Register the spec's sources as views and return its query as a lazy frame."""
-    register_views(spark, source_root, spec.sources)
-    return spark.sql(spec.query)
+    """The spec's query as a lazy frame, with each ``{table}`` bound to that source table.
+
+    Sources are passed to ``spark.sql`` as DataFrame arguments, so no
+    session-wide view names are taken and jobs over different folders can
+    share a session.
+    """
+    frames = {name: read_table(spark, source_root, name) for name in spec.sources}
+    return spark.sql(spec.query, **frames)
 
 
 def validate_extract(df: DataFrame, spec: ExtractSpec) -> DataFrame:

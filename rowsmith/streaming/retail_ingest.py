@@ -7,10 +7,13 @@ The file source's checkpoint records which landed files were processed, so
 a stopped job resumes where it left off and a rerun with nothing new adds
 nothing.  Writes are idempotent per micro-batch (the file sink's log, or a
 batch-id partition overwritten on replay), which makes the loads exactly-once.
+Handlers that use a micro-batch several times keep it persisted only while
+they run.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,11 +94,15 @@ def audit_new_files(spark: SparkSession, landing: str, audit_path: str, checkpoi
     files = stage_stream(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.select("stage_file").distinct()
-        counts = seen.join(_file_counts(batch), "stage_file", "left").select(
-            "stage_file", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                            for c in ("rows_read", "rows_loaded", "rows_rejected")])
-        _overwrite_batch(counts, audit_path, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            seen = batch.select("stage_file").distinct()
+            counts = seen.join(_file_counts(batch), "stage_file", "left").select(
+                "stage_file", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                for c in ("rows_read", "rows_loaded", "rows_rejected")])
+            _overwrite_batch(counts, audit_path, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(files.writeStream.foreachBatch(handle), checkpoint)
 
@@ -111,6 +118,13 @@ def gated_ingest_new_files(spark: SparkSession, landing: str, target: str, quara
     lines = stage_stream(spark, landing, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _decide_and_load(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _decide_and_load(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(data_lines(batch), keep=["stage_file"])
         seen = batch.select("stage_file").distinct()
         per_file = parsed.groupBy("stage_file").agg(F.count_if(F.size("errors") == 0).alias("good"),

@@ -222,14 +222,14 @@ def link_stats(parents: DataFrame, parent_key: str, children: DataFrame, child_r
 
 def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str, source_parents: DataFrame,
                   source_children: DataFrame, child_key: str, child_ref: str, scale: float, seed: int,
-                  table: str) -> DataFrame:
+                  table: str, stats: dict | None = None) -> DataFrame:
     """Child rows for ``new_parents`` following the source's fan-out, orphan, null and repeat rates.
 
     Each new parent draws its number of children from the source's
     children-per-parent distribution (so heavy parents stay heavy); orphan
     and null references are added at the source's rates times ``scale``.
     """
-    stats = link_stats(source_parents, parent_key, source_children, child_ref)
+    stats = stats or link_stats(source_parents, parent_key, source_children, child_ref)
     # Parent keys are distinct, so (fan_out, key) is a total order and long runs of equal counts still split.
     fan, n_fan = dense_index_with_count(fan_out_profile(source_parents, parent_key, source_children, child_ref),
                                         [F.col("fan_out"), F.col("_k")], "_fidx")
@@ -266,17 +266,20 @@ SOURCE_LINKS = {
 
 
 def synthesize_linked(spark: SparkSession, sources: dict[str, DataFrame], scale: float, seed: int,
-                      write) -> dict[str, DataFrame]:
+                      write, source_stats: dict | None = None) -> dict[str, DataFrame]:
     """A linked customer-source set ``scale`` times the size of ``sources``.
 
     Customers are resampled column by column with the source's repeat share;
     every child table follows its parent's new keys by the learned fan-out.
     Each generated table is handed to ``write(name, frame)`` and read back
     from what it returns, so children link to the materialised parents.
+    The learned per-table statistics are stored in ``source_stats`` when given.
     """
+    learned = source_stats if source_stats is not None else {}
     customers = sources["customers"]
-    n = int(round(customers.count() * scale))
-    share = link_stats(customers, "CustomerID", customers, "CustomerID")["repeat_share"]
+    learned["customers"] = link_stats(customers, "CustomerID", customers, "CustomerID")
+    n = int(round(learned["customers"]["rows"] * scale))
+    share = learned["customers"]["repeat_share"]
     made = {"customers": write("customers", repeat_rows(
         resample_like(spark, customers, n, seed, "CustomerID", "customers").withColumn("id", F.col("CustomerID")),
         share, seed, "customers").drop("id"))}
@@ -284,8 +287,9 @@ def synthesize_linked(spark: SparkSession, sources: dict[str, DataFrame], scale:
                   "order_items"):
         key, ref, parent, parent_key = SOURCE_LINKS[child]
         new_parents = made[parent].select(parent_key).where(F.col(parent_key).isNotNull()).distinct()
+        learned[child] = link_stats(sources[parent], parent_key, sources[child], ref)
         frame = grow_children(spark, new_parents, parent_key, sources[parent], sources[child], key, ref,
-                              scale, seed, child)
+                              scale, seed, child, learned[child])
         made[child] = write(child, frame)
     return made
 

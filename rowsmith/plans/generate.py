@@ -109,16 +109,18 @@ def synthesize_linked_sources(spark: SparkSession, source_root: str, scale: floa
         targets.replace(frame, f"{run}/{name}")
         return targets.read_target(spark, f"{run}/{name}")
 
-    made = G.synthesize_linked(spark, sources, scale, seed, write)
+    learned: dict = {}
+    made = G.synthesize_linked(spark, sources, scale, seed, write, learned)
     rows = []
     for name in CUSTOMER_SOURCE_TABLES:
-        for label, frames in (("source", sources), ("generated", made)):
+        if name == "customers":
+            generated = G.link_stats(made[name], "CustomerID", made[name], "CustomerID")
+        else:
+            _, ref, parent, parent_key = G.SOURCE_LINKS[name]
+            generated = G.link_stats(made[parent], parent_key, made[name], ref)
+        for label, stats in (("source", learned[name]), ("generated", generated)):
             if name == "customers":
-                stats = G.link_stats(frames[name], "CustomerID", frames[name], "CustomerID")
-                stats["nulls"] = stats["orphans"] = 0
-            else:
-                _, ref, parent, parent_key = G.SOURCE_LINKS[name]
-                stats = G.link_stats(frames[parent], parent_key, frames[name], ref)
+                stats = dict(stats, nulls=0, orphans=0)
             rows.append((name, label, stats["rows"], stats["nulls"], stats["orphans"],
                          float(round(stats["repeat_share"], 6))))
     return spark.createDataFrame(rows, "table_name string, side string, rows bigint, null_refs bigint, "

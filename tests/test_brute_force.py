@@ -119,3 +119,26 @@ def test_report_links_follow_asset_links(spark, odd):
     for r in assets.collect():
         if r["asset_group"] not in ("pipeline", "data"):
             assert links[r["asset_id"]] == "#"
+
+
+def test_match_changed_jobs_matches_python(spark, odd):
+    import posixpath
+    assets = rows(odd, "lineage_assets")
+    names = sorted({a["name"] for a in assets if a["connection_type"] == "airflow" and a["name"]})
+    # A made-up change list: padded, blank, duplicated, non-Python and double-extension entries.
+    entries = [f"  dags/{n}.py\t" for n in names[::2]] + [f"dags/{n}.py" for n in names[:3]]
+    entries += ["", " ", "README.md", f"dags/{names[1]}.sql", f"sub/dir/{names[-1]}.py", ".py",
+                f"dags/{names[0]}.tar.py", f"dags/{names[2].upper()}.py"]
+    changed = ",".join(entries)
+    stems = set()
+    for item in changed.split(","):
+        path = item.strip()
+        if path and path.endswith(".py"):
+            base = posixpath.basename(path)
+            stem, ext = posixpath.splitext(base)
+            stems.add(stem if ext else base)
+    want = {(a["name"], a["asset_id"], a["name"], a["connection_id"])
+            for a in assets if a["connection_type"] == "airflow" and a["name"] in stems}
+    got = {tuple(r) for r in lineage.match(spark, spark.read.parquet(f"{odd}/lineage_assets.parquet"),
+                                           changed).collect()}
+    assert got == want and len(got) > 0

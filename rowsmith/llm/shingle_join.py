@@ -3,11 +3,16 @@
 Prefix filtering: if shingles have one order for all documents, two similar sets share a signature
 among their first shingles.  Rare shingles come first and are signatures by themselves.  Frequent ones,
 from passages that many documents hold, come last; pairs of them are the signatures, and the prefix is
-longer by what pairs can miss.  Every candidate is verified on the whole texts.
+longer by what pairs can miss.
+
+Sets that share a signature, directly or through others, form a family.  In it, short outlines of the sets
+rule out most pairs.  The likeliest links that could join the family are verified on the whole texts first;
+after that only pairs that these links have not joined are left to verify.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +25,13 @@ from rowsmith.session import work_root
 from rowsmith.sources.tables import read_table
 
 #: How many of the most frequent shingles are known as such; only speed depends on it, not the result.
-FREQUENT = 1 << 18
+FREQUENT = 1 << 17
 #: From so many documents on, a shingle is a signature only together with another.
 PAIRED = 32
 #: Bits of the filter that tells which texts a verification needs.
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 23
+#: Sets of a family that are compared with each other, or with as many others, at once.
+BLOCK = 1024
 #: Members that one comparison group holds beside its hub.
 GROUP = 64
 
@@ -40,10 +47,35 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles), dtype=U64) + U64(len(shingles))], U64)).view(np.int64)[0])
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """For each of 2 to 4 times as many slots as shingles, whether an odd number of shingles falls into it.
+
+    Where two outlines differ, so do the sets: they never show more differences than there are.  The number
+    of slots is a power of two, at least 1024, so a longer outline can be folded to a shorter one's length.
+    """
+    slots = max(1024, 2 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles & U64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint8) & 1).tobytes()
+
+
+def differences(outlines: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many slots differ between outlines a[i] and b[i]."""
+    lengths = np.array([len(x) // 8 for x in outlines])
+    shorter, found = np.minimum(lengths[a], lengths[b]), np.zeros(len(a), np.int64)
+    for length in np.unique(shorter).tolist():
+        pairs = np.flatnonzero(shorter == length)
+        used, place = np.unique(np.concatenate([a[pairs], b[pairs]]), return_inverse=True)
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(outlines[i], U64).reshape(-1, length)) for i in used.tolist()])
+        left, right = place[:len(pairs)], place[len(pairs):]
+        step = max(1, (1 << 20) // length)
+        for k in range(0, len(pairs), step):
+            found[pairs[k:k + step]] = np.bitwise_count(bits[left[k:k + step]] ^ bits[right[k:k + step]]).sum(1, dtype=np.int64)
+    return found
+
+
 def summarise(batches: Iterator[pa.RecordBatch], block: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """A row per document, and rows of shingles that several distinct sets of a block of documents hold."""
-    names = ["doc_id", "text_key", "n", "node", "shingles", "counts"]
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    names = ["doc_id", "text_key", "n", "node", "outline", "shingles", "counts"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
     seen: set[int] = set()
     held: list[np.ndarray] = []
     size = 0
@@ -51,15 +83,16 @@ def summarise(batches: Iterator[pa.RecordBatch], block: int = 1 << 22) -> Iterat
     def repeated() -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate([np.empty(0, U64), *held]), return_counts=True)
         keep = counts > 1
-        cells = [None] * 4 + [values[keep].view(np.int64), counts[keep].astype(np.int32)]
+        cells = [None] * 5 + [values[keep].view(np.int64), counts[keep].astype(np.int32)]
         return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(cells, kinds, strict=True)], names=names)
 
     for batch in batches:
-        sizes, nodes = [], []
+        sizes, nodes, outlines = [], [], []
         for found in shingle_sets(batch.column("text")):
             node = set_key(found)
             sizes.append(len(found))
             nodes.append(node)
+            outlines.append(outline(found))
             if node not in seen:
                 seen.add(node)
                 held.append(found)
@@ -69,13 +102,13 @@ def summarise(batches: Iterator[pa.RecordBatch], block: int = 1 << 22) -> Iterat
                 seen, held, size = set(), [], 0
         empty = [None] * len(sizes)
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, kinds[2]), pa.array(nodes, kinds[3]),
-                                          pa.array(empty, kinds[4]), pa.array(empty, kinds[5])], names=names)
+                                          pa.array(outlines, kinds[4]), pa.array(empty, kinds[5]), pa.array(empty, kinds[6])], names=names)
     if held:
         yield repeated()
 
 
-def signatures(tokens: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of one set and each one's place in the set's order (0 for pairs).
+def signatures(tokens: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Signatures of one set; any set with a Jaccard similarity of at least 0.8 to it shares one.
 
     ``rank`` is 0 for rare shingles and else the logarithm of their frequency.  ``missing`` is how many
     shingles a set may have that a similar one lacks, plus one: so many of its first ones can't all be
@@ -86,8 +119,7 @@ def signatures(tokens: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.nda
     order = np.sort((rank.astype(U64) << U64(60)) | (tokens >> U64(4)))
     missing = n - (4 * n + 4) // 5 + 1
     rare = int(np.searchsorted(order, U64(int(np.log2(PAIRED))) << U64(60)))
-    singles = order[:min(rare, missing)]
-    found, places = [singles], [np.arange(len(singles))]
+    found = [order[:min(rare, missing)]]
     if rare < missing:
         frequent = order[rare:]
         band = n.bit_length()
@@ -105,8 +137,7 @@ def signatures(tokens: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.nda
                     break
                 pair = mix(frequent[left[same]] + U64(b)) * U64(3) + frequent[right[same]]
                 found.append(mix(pair))
-                places.append(np.zeros(len(pair), np.int64))
-    return np.concatenate(found), np.concatenate(places)
+    return np.concatenate(found)
 
 
 def signature_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray, ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -121,79 +152,108 @@ def signature_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray, ranks:
             if len(known):
                 at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                 rank = np.where(known[at] == tokens, ranks[at], 0)
-            found, places = signatures(tokens, rank)
-            rows.append((found, np.full(len(found), node), np.full(len(found), len(tokens)), places))
+            found = signatures(tokens, rank)
+            rows.append((found, np.full(len(found), node)))
             if len(rows) == 512:
-                yield as_batch(rows)
+                yield as_batch(rows, ["signature", "node"])
                 rows = []
         if rows:
-            yield as_batch(rows)
+            yield as_batch(rows, ["signature", "node"])
 
 
-def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-    signature, node, n, place = (np.concatenate(x) for x in zip(*rows, strict=True))
-    return pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(node, pa.int64()), pa.array(n.astype(np.int32)),
-                                       pa.array(place.astype(np.int32))], names=["signature", "node", "n", "place"])
+def as_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = [np.concatenate(x) for x in zip(*rows, strict=True)] if rows else [np.empty(0, np.int64)] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], names=names)
 
 
-def possible(n1, n2, place1, place2):
-    """Whether two sets can be similar, by their sizes and the places of the first shingle that both hold."""
-    return (5 * np.minimum(n1, n2) >= 4 * np.maximum(n1, n2)) & (9 * np.minimum(n1 - place1, n2 - place2) >= 4 * (n1 + n2))
-
-
-def pair_up(batches: Iterator[pa.RecordBatch], small: int = 4) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs from rows sorted by signature.
-
-    All pairs of up to ``small`` sets with one signature; of more, each one with the first.  The rows of
-    these larger groups are returned as well (other is null), for the pairs still to look at.  No more than
-    a few rows of a group are held at a time.
+def relatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by signature and node: the first node of each signature with every other one."""
+    signature, first = None, 0
+    for batch in batches:
+        if batch.num_rows:
+            own, node = (x.to_numpy() for x in batch.columns)
+            new = np.ones(len(own), bool)
+            new[1:] = own[1:] != own[:-1]
+            new[0] = own[0] != signature
+            starts = np.maximum.accumulate(np.where(new, np.arange(len(own)), -1))
+            hub = np.where(starts < 0, first, node[starts])
+            signature, first = own[-1], hub[-1]
+            keep = hub != node
+            yield as_batch([tuple(np.unique(np.stack([hub[keep], node[keep]]), axis=1))], ["hub", "node"])
+
+
+def family_pairs(batches: Iterator[pa.RecordBatch], tree: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of different roots whose outlines allow a link, from rows sorted by group.
+
+    With ``tree``, only the likeliest pairs that connect what can be connected.
     """
-    kinds = (np.int64, np.int64, np.int32, np.int32)
-    held = [np.empty(0, k) for k in kinds]
-    old = np.empty(0, bool)
-
-    def found(columns: list[np.ndarray], old: np.ndarray) -> pa.RecordBatch:
-        signature, node, n, place = columns
-        count = len(signature)
-        new_run = np.ones(count, bool)
-        new_run[1:] = signature[1:] != signature[:-1]
-        starts = np.flatnonzero(new_run)
-        lengths = np.diff(np.append(starts, count))
-        first, length = np.repeat(starts, lengths), np.repeat(lengths, lengths)
-        own = np.arange(count)
-        links = [(first, own)]
-        for back in range(1, small - 1):
-            links.append((own - back, own))
-        left, right = np.concatenate([x for x, _ in links]), np.concatenate([y for _, y in links])
-        keep = (left >= 0) & (left < right) & ~old[right]
-        left, right = left[keep], right[keep]
-        keep = (signature[left] == signature[right]) & (node[left] != node[right]) & ((left == first[right]) | (length[right] <= small))
-        left, right = left[keep], right[keep]
-        keep = possible(n[left], n[right], place[left], place[right])
-        pairs = np.unique(np.stack([node[left[keep]], node[right[keep]]]), axis=1) if keep.any() else np.empty((2, 0), np.int64)
-        large = np.flatnonzero((length > small) & ~old)
-        nothing = np.zeros(pairs.shape[1], np.int64)
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([nothing, signature[large]])), pa.array(np.concatenate([pairs[0], node[large]])),
-            pa.array(np.concatenate([pairs[1], np.zeros(len(large), np.int64)]), mask=np.arange(len(nothing) + len(large)) >= len(nothing)),
-            pa.array(np.concatenate([nothing, n[large]]).astype(np.int32)), pa.array(np.concatenate([nothing, place[large]]).astype(np.int32)),
-        ], names=["signature", "node", "other", "n", "place"])
-
+    names = ("part", "second", "node", "root", "n", "outline")
+    held: list[list] = [[] for _ in names]
+
+    def pairs() -> tuple[np.ndarray, np.ndarray]:
+        second, node, root, n = (np.array(x) for x in held[1:5])
+        left = np.flatnonzero(second == 0)
+        right = np.flatnonzero(second == 1) if second.any() else left
+        found = []
+        for k in range(0, len(left), 256):
+            rows = left[k:k + 256]
+            total = n[rows][:, None] + n[right]
+            fits = (5 * np.minimum(n[rows][:, None], n[right]) >= 4 * np.maximum(n[rows][:, None], n[right])) & (root[rows][:, None] != root[right])
+            if right is left:
+                fits &= rows[:, None] < right
+            a, b = np.nonzero(fits)
+            differ = differences(held[5], rows[a], right[b])
+            keep = 9 * differ <= total[a, b]
+            found.append((rows[a[keep]], right[b[keep]], differ[keep] / total[a[keep], b[keep]]))
+        a, b, differ = (np.concatenate(x) for x in zip(*found, strict=True))
+        if tree and len(a):
+            above = list(range(len(n)))
+
+            def top(x: int) -> int:
+                while above[x] != x:
+                    above[x] = x = above[above[x]]
+                return x
+
+            chosen = []
+            for k in np.argsort(differ, kind="stable").tolist():
+                x, y = top(int(a[k])), top(int(b[k]))
+                if x != y:
+                    above[x] = y
+                    chosen.append(k)
+            a, b = a[chosen], b[chosen]
+        return np.minimum(node[a], node[b]), np.maximum(node[a], node[b])
+
+    rows = []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [np.concatenate([x, y.to_numpy(zero_copy_only=False)]) for x, y in zip(held, batch.columns, strict=True)]
-        old = np.concatenate([old, np.zeros(batch.num_rows, bool)])
-        start = int(np.argmax(columns[0] == columns[0][-1]))
-        last = np.arange(start, len(old))
-        if len(last) > small:  # the group goes on: its first row stays, and enough others to tell that it is large
-            yield found(columns, old)
-            last = np.concatenate([last[:1], last[-small + 1:]])
-            held, old = [x[last] for x in columns], np.ones(small, bool)
-        else:
-            yield found([x[:start] for x in columns], old[:start])
-            held, old = [x[last] for x in columns], old[last]
-    yield found(held, old)
+        columns = [batch.column(name).to_pylist() for name in names]
+        part, start = columns[0], 0
+        while start < len(part):
+            if held[0] and held[0][0] != part[start]:
+                if len(held[0]) > 1:
+                    rows.append(pairs())
+                held = [[] for _ in names]
+            end = bisect.bisect_right(part, part[start], start)
+            for own, new in zip(held, columns, strict=True):
+                own += new[start:end]
+            start = end
+        yield as_batch(rows, ["hub", "node"])
+        rows = []
+    if len(held[0]) > 1:
+        yield as_batch([pairs()], ["hub", "node"])
+
+
+def likely_pairs(families: DataFrame, tree: bool) -> DataFrame:
+    """``family_pairs`` over families (family, node, root, n, outline), large ones in blocks of about BLOCK sets.
+
+    Each two blocks of a family meet in one group, so a large family spreads over many tasks.
+    """
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = families.join(blocks, "family").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    met = own.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    groups = met.select(F.xxhash64("family", F.least("own", "met"), F.greatest("own", "met")).alias("part"),
+                        (F.col("own") > F.col("met")).cast("int").alias("second"), "node", "root", "n", "outline")
+    return groups.repartition("part").sortWithinPartitions("part").mapInArrow(
+        lambda batches: family_pairs(batches, tree), "hub long, node long").distinct()
 
 
 def wanted_texts(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -260,7 +320,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     work_root(spark)
     texts = docs.select(F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
-    summary = rows.mapInArrow(summarise, "doc_id long, text_key long, n long, node long, shingles array<long>, counts array<int>").checkpoint()
+    summary = rows.mapInArrow(summarise, "doc_id long, text_key long, n long, node long, outline binary, shingles array<long>, counts array<int>").checkpoint()
     members = summary.where("shingles is null").select("doc_id", "text_key", "n", "node")
     nodes = members.groupBy("node").agg(F.min("text_key").alias("text_key"))
     counted = summary.where("shingles is not null").select(F.explode(F.arrays_zip("shingles", "counts")).alias("x"))
@@ -269,26 +329,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     order = np.argsort(known)
     table = spark.sparkContext.broadcast((known[order], np.minimum(15, np.log2(np.maximum(counts[order], 1)).astype(np.int64))))
 
-    found = texts.select("text").mapInArrow(lambda batches: signature_rows(batches, *table.value), "signature long, node long, n int, place int")
-    looked = found.repartition("signature").sortWithinPartitions("signature", "place", "node").mapInArrow(
-        pair_up, "signature long, node long, other long, n int, place int").checkpoint()
-    pairs = looked.where("other is not null").select(F.col("node").alias("hub"), F.col("other").alias("node")).distinct().checkpoint()
-    links = verified(pairs, nodes, texts).checkpoint()
-
-    # in large groups only pairs of different components can still add anything
-    large = looked.where("other is null").select("signature", "node", "n", "place").distinct()
-    large = large.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")).drop("other")
-    mixed = large.groupBy("signature").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("signature")
-    large = large.join(mixed, "signature").checkpoint()
-    a, b = large.alias("a"), large.alias("b")
-    n1, n2, p1, p2 = (F.col(x) for x in ("a.n", "b.n", "a.place", "b.place"))
-    rest = a.join(b, F.col("a.signature") == F.col("b.signature")).where(F.col("a.root") < F.col("b.root")).where(
-        (5 * F.least(n1, n2) >= 4 * F.greatest(n1, n2)) & (9 * F.least(n1 - p1, n2 - p2) >= 4 * (n1 + n2)))
-    rest = rest.select(F.least("a.node", "b.node").alias("hub"), F.greatest("a.node", "b.node").alias("node")).distinct()
-    done = pairs.select(F.least("hub", "node").alias("hub"), F.greatest("hub", "node").alias("node"))
-    rest = rest.join(done, ["hub", "node"], "left_anti").checkpoint()
+    found = texts.select("text").mapInArrow(lambda batches: signature_rows(batches, *table.value), "signature long, node long")
+    related = found.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(relatives, "hub long, node long")
+    families = components(related).withColumnRenamed("root", "family")
+    sets = summary.where("shingles is null").groupBy("node").agg(F.first("n").alias("n"), F.first("outline").alias("outline"))
+    families = families.join(sets, "node").withColumn("root", F.col("node")).checkpoint()
+
+    first = likely_pairs(families, True).checkpoint()
+    links = verified(first, nodes, texts).checkpoint()
+    families = families.drop("root").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    open_ones = families.groupBy("family").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("family")
+    rest = likely_pairs(families.join(open_ones, "family"), False).join(first, ["hub", "node"], "left_anti").checkpoint()
     if not rest.isEmpty():
-        links = links.union(verified(rest, nodes, texts))
+        links = links.union(verified(rest, nodes, texts)).checkpoint()
 
     roots = members.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = roots.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))

@@ -166,8 +166,11 @@ def as_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], names=names)
 
 
-def relatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature and node: the first node of each signature with every other one."""
+def relatives(batches: Iterator[pa.RecordBatch], kinds: int = 1) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by signature and node: the first node of each signature with every other one.
+
+    ``kind`` is the signature's remainder by ``kinds``.
+    """
     signature, first = None, 0
     for batch in batches:
         if batch.num_rows:
@@ -179,7 +182,7 @@ def relatives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hub = np.where(starts < 0, first, node[starts])
             signature, first = own[-1], hub[-1]
             keep = hub != node
-            yield as_batch([tuple(np.unique(np.stack([hub[keep], node[keep]]), axis=1))], ["hub", "node"])
+            yield as_batch([tuple(np.unique(np.stack([hub[keep], node[keep], own[keep] % kinds]), axis=1))], ["hub", "node", "kind"])
 
 
 def family_pairs(batches: Iterator[pa.RecordBatch], tree: bool) -> Iterator[pa.RecordBatch]:
@@ -286,10 +289,10 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["hub", "node"])
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (hub, node) whose texts are similar.
+def texts_by_hub(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of pairs (hub, node): rows of one ``part`` lie together, the hub's text (first = 0) before its partners'.
 
-    A hub's partners are split into groups of about GROUP, each with its own copy of the hub's text, so a
+    ``nodes`` gives each node's text_key, and ``texts`` has text_key and text.  A hub's partners are split into groups of about GROUP, each with its own copy of the hub's text, so a
     hub that very many documents resemble spreads over many tasks.
     """
     parts = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
@@ -304,7 +307,12 @@ def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     shared = pairs.sparkSession.sparkContext.broadcast(bits.view(U64))
     needed = texts.mapInArrow(lambda batches: wanted_texts(batches, shared.value), "text_key long, text string")
     groups = requests.join(needed, "text_key").select("part", "first", "node", "text")
-    return groups.repartition("part").sortWithinPartitions("part", "first").mapInArrow(compare, "hub long, node long").distinct()
+    return groups.repartition("part").sortWithinPartitions("part", "first")
+
+
+def verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (hub, node) whose texts are similar."""
+    return texts_by_hub(pairs, nodes, texts).mapInArrow(compare, "hub long, node long").distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -330,7 +338,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     table = spark.sparkContext.broadcast((known[order], np.minimum(15, np.log2(np.maximum(counts[order], 1)).astype(np.int64))))
 
     found = texts.select("text").mapInArrow(lambda batches: signature_rows(batches, *table.value), "signature long, node long")
-    related = found.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(relatives, "hub long, node long")
+    related = found.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(relatives, "hub long, node long, kind long").select("hub", "node")
     families = components(related).withColumnRenamed("root", "family")
     sets = summary.where("shingles is null").groupBy("node").agg(F.first("n").alias("n"), F.first("outline").alias("outline"))
     families = families.join(sets, "node").withColumn("root", F.col("node")).checkpoint()

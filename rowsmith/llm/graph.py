@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from rowsmith.session import work_root
 
@@ -23,11 +23,11 @@ def components(links: DataFrame) -> DataFrame:
         if state == before or not state[0]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).union(
                 edges.select("low", "low").distinct())
-        before = state
+        before, tasks = state, 8 + state[0] // 50_000
+        edges = edges.coalesce(tasks)
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
         least = both.groupBy("node").agg(F.min("other").alias("least"))
-        hung = both.join(least, "node").where("other > node").select(
-            F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
-        least = hung.groupBy("high").agg(F.min("low").alias("least"))
-        edges = hung.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low")).union(
-            least.select("high", "least")).distinct().checkpoint()
+        hung = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.least("node", "least").alias("low"))
+        hung = hung.withColumn("least", F.min("low").over(Window.partitionBy("high")))  # a node's lower neighbours are few by now
+        edges = hung.select(F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("e")).select(
+            "e.*").where("high != low").distinct().coalesce(tasks).checkpoint()

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: One field per match: start of line or a comma, then the field text.  The
+#: One field per match: a comma, then the field text; the line gets a comma in front,
+#: so that no match is empty and an empty first field counts.  The
 #: quoted part is written as an unrolled loop (runs of non-quotes separated by
 #: doubled quotes), which avoids per-character backtracking.
-FIELD_PATTERN = r'(?:^|,)((?:"[^"]*(?:""[^"]*)*")?[^,]*)'
+FIELD_PATTERN = r',((?:"[^"]*(?:""[^"]*)*")?[^,]*)'
 
 #: A field that is exactly one quoted string.
 QUOTED_PATTERN = r'^"([^"]*(?:""[^"]*)*)"$'
@@ -22,7 +23,7 @@ QUOTED_PATTERN = r'^"([^"]*(?:""[^"]*)*)"$'
 
 def csv_fields(line: Column) -> Column:
     """The raw fields of a line, quotes still in place; an empty line has one empty field."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

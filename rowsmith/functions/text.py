@@ -24,16 +24,18 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
     """Text form of a value with nulls kept null.
 
     Dates are yyyy-MM-dd, timestamps yyyy-MM-dd HH:mm:ss, integers and
-    decimals plain digits (never exponent form); other text is unchanged.
+    decimals plain digits; floats too, unless ten decimals can't hold them.  Other text is unchanged.
     """
     if isinstance(data_type, T.StringType):
         return c
     if isinstance(data_type, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(c.cast("string"), 1, 19)  # no pass through the session time zone
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(~F.isnan(c), c.cast("decimal(38,10)").cast("string"))
+        plain = c.try_cast("decimal(38,10)")
+        exact = plain.cast("double") == c.cast("double")
+        return F.when(~F.isnan(c), F.when(exact, plain.cast("string")).otherwise(c.cast("string")))
     return c.cast("string")
 
 
@@ -44,7 +46,7 @@ def stringify_all(df: DataFrame) -> DataFrame:
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def split_path_list(c: Column) -> Column:

@@ -71,18 +71,14 @@ def guard_non_empty(df: DataFrame, on_empty: str = "skip") -> bool:
 
 
 def stage_extract(df: DataFrame, stage_root: str, run_id: str, name: str) -> str:
-    """Write an extract as headered gzip CSV in this run's stage folder.
-
-    Gzip files cannot be split on read, so the extract is written as at
-    least one file per core.
-    """
+    """Write an extract as headered gzip CSV in this run's stage folder, in files of even size."""
     return csv_stage.stage_put(spread(df), stage_root, run_id, name)
 
 
 def read_staged(spark: SparkSession, folder: str, specs: list[ColumnSpec]) -> DataFrame:
-    """Staged CSV as all-text columns named by the declared schema."""
+    """Staged CSV as all-text columns named by the declared schema; a wrong number of fields fails the read."""
     text_schema = csv_stage.all_text_schema(spark_schema(specs))
-    return csv_stage.read_csv(spark, folder, text_schema)
+    return csv_stage.read_csv(spark, folder, text_schema, mode="FAILFAST")
 
 
 def strict_append(spark: SparkSession, staged: DataFrame, specs: list[ColumnSpec], target: str) -> LoadAudit:
@@ -107,6 +103,8 @@ def strict_append(spark: SparkSession, staged: DataFrame, specs: list[ColumnSpec
     try:
         targets.append(guarded.observe(obs, F.count(F.lit(1)).alias("n")), target)
     except Exception as exc:
+        if "MALFORMED" in str(exc).upper():
+            raise StrictLoadError("a staged record has too few or too many fields; nothing loaded") from exc
         counts = conformed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~is_good()).alias("bad")).first()
         if counts["bad"]:
             raise StrictLoadError(f"{counts['bad']} of {counts['n']} rows cannot take the declared types; "

@@ -52,11 +52,13 @@ def parse_records(lines: DataFrame, record_col: str = "record", keep: list[str]
           for i in range(n)])
     typed, errors = conform_columns([F.col(f"_v{i}") for i in range(n)], RETAIL_SPECS)
     good_count = F.col("field_count") == n
-    return cleaned.select(
+    parsed = cleaned.select(
         *keep,
         *[F.when(good_count, t).alias(s.name) for t, s in zip(typed, RETAIL_SPECS)],
         "field_count",
         F.when(good_count, errors).otherwise(F.array(F.lit("fields"))).alias("errors"))
+    # As generated rows, the results are computed once; filters on them don't repeat the parsing.
+    return parsed.select(F.explode(F.array(F.struct("*"))).alias("row")).select("row.*")
 
 
 def data_lines(stage: DataFrame) -> DataFrame:

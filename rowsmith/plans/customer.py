@@ -8,6 +8,7 @@ return the rows that run appended to its target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowsmith.operators import load as L
 from rowsmith.operators.extracts import resolve_extract, run_extract, validate_extract
@@ -120,6 +121,24 @@ def extract_dropout_counts(spark: SparkSession, source_root: str) -> DataFrame:
     ])
 
 
+def payment_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each order's total against the sum of its payments, with payments of unknown orders.
+
+    Repeated rows of an order or payment count once.  Payments are summed per order before the join,
+    so an order with very many payments is one row in it.
+    """
+    orders = read_table(spark, source_root, "customer_orders").where("OrderID is not null").groupBy("OrderID").agg(
+        F.first("TotalAmount", ignorenulls=True).alias("order_total"), F.lit(True).alias("known"))
+    payments = read_table(spark, source_root, "customer_payments").groupBy("PaymentID").agg(
+        F.first("OrderID").alias("OrderID"), F.first("PaymentAmount").alias("PaymentAmount"))
+    sums = payments.groupBy("OrderID").agg(F.count(F.lit(1)).alias("payments"), F.sum("PaymentAmount").alias("paid"))
+    both = orders.join(sums, "OrderID", "full").withColumn("paid", F.coalesce("paid", F.lit(0)).cast("decimal(22,2)"))
+    status = (F.when(F.col("known").isNull(), "unknown_order").when(F.col("payments").isNull(), "unpaid")
+              .when(F.col("order_total").isNull(), "no_total").when(F.col("paid") < F.col("order_total"), "underpaid")
+              .when(F.col("paid") == F.col("order_total"), "paid").otherwise("overpaid"))
+    return both.select("OrderID", "order_total", F.coalesce("payments", F.lit(0)).cast("long").alias("payments"), "paid", status.alias("status"))
+
+
 def unpaid_orders(spark: SparkSession, source_root: str) -> DataFrame:
     """Orders with no payment: the rows the order-payment extract drops."""
     return unpaid(read_table(spark, source_root, "customer_orders"),
@@ -213,3 +232,14 @@ SELECT t.TicketID, t.CustomerID, t.IssueType, t.Description, t.TicketDate, t.Res
        c.LastName, c.Email, c.PhoneNumber, c.JoinDate, c.Status, c.LoyaltyPoints
 FROM customer_support_tickets t JOIN customers c ON t.CustomerID = c.CustomerID
 """
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH o AS (SELECT OrderID, any_value(TotalAmount) AS order_total FROM customer_orders WHERE OrderID IS NOT NULL GROUP BY OrderID),
+p AS (SELECT PaymentID, any_value(OrderID) AS OrderID, any_value(PaymentAmount) AS amount FROM customer_payments GROUP BY PaymentID),
+s AS (SELECT OrderID, count(*) AS payments, coalesce(sum(amount), 0) AS paid FROM p GROUP BY OrderID)
+SELECT coalesce(o.OrderID, s.OrderID) AS OrderID, order_total, coalesce(payments, 0) AS payments,
+  CAST(coalesce(paid, 0) AS DECIMAL(22,2)) AS paid,
+  CASE WHEN o.OrderID IS NULL THEN 'unknown_order' WHEN payments IS NULL THEN 'unpaid' WHEN order_total IS NULL THEN 'no_total'
+       WHEN paid < order_total THEN 'underpaid' WHEN paid = order_total THEN 'paid' ELSE 'overpaid' END AS status
+FROM o FULL JOIN s ON o.OrderID = s.OrderID
+"""

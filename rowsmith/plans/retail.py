@@ -45,6 +45,13 @@ def refresh_retail_sales(spark: SparkSession, source_root: str) -> DataFrame:
     return targets.read_target(spark, target)
 
 
+def retail_store_daily_totals(spark: SparkSession, source_root: str) -> DataFrame:
+    """Records, quantity and amount per store and day over the retail rows that a refresh loads."""
+    return refresh_retail_sales(spark, source_root).groupBy("Store_ID", "Date").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("Quantity").alias("quantity"),
+        F.sum("Total_Amount").cast("decimal(22,2)").alias("amount"))
+
+
 def validate_retail_records(spark: SparkSession, source_root: str) -> DataFrame:
     """Each staged data line with its field count and list of problems."""
     stage = read_table(spark, source_root, "retail_stage")
@@ -130,7 +137,7 @@ def late_retail_records(spark: SparkSession, source_root: str, max_days: int = 3
 RETAIL_PARSED_CTE = r"""
 WITH src AS (
   SELECT stage_file, staged_at, line_no, record,
-         regexp_extract_all(record, '(?:^|,)((?:"[^"]*(?:""[^"]*)*")?[^,]*)', 1) AS f
+         regexp_extract_all(',' || record, ',((?:"[^"]*(?:""[^"]*)*")?[^,]*)', 1) AS f
   FROM retail_stage WHERE line_no > 1
 ), uq AS (
   SELECT *, list_transform(f, lambda x: CASE WHEN regexp_matches(x, '^"([^"]*(?:""[^"]*)*)"$')

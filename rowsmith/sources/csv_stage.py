@@ -57,9 +57,9 @@ def all_text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, mode: str = "PERMISSIVE") -> DataFrame:
     """Read headered CSV with a declared schema, never an inferred one."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).option("mode", mode).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

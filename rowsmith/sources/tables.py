@@ -36,15 +36,10 @@ def register_views(spark: SparkSession, root: str, names) -> None:
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows out evenly before per-row CPU work (parsing, type checks, compressed CSV writes).
 
-    Per-row CPU work (parsing, type checks, compressed CSV writes) runs one
-    task per input split; a small input stored as one Parquet row group would
-    otherwise run on one core.  Large inputs already have more splits than
-    cores, so for them this adds nothing.
+    The rebalance is part of the query that uses it, so nothing runs early, and its number of tasks
+    follows the data's size at run time.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    return df.hint("rebalance")

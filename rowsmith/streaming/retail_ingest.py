@@ -21,10 +21,13 @@ from pyspark.sql import types as T
 from rowsmith.operators.retail import RETAIL_NAMES, RETAIL_SCHEMA, data_lines, good_rows, parse_records
 from rowsmith.sources.targets import table_exists
 
+#: Files in one micro-batch unless a caller says otherwise; later batches take the rest.
+MOST_FILES = 1000
+
 STAGE_LINE_SCHEMA = "stage_file string, staged_at timestamp_ntz, line_no int, record string"
 
 
-def stage_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stage_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = MOST_FILES) -> DataFrame:
     reader = spark.readStream.schema(STAGE_LINE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -32,7 +35,7 @@ def stage_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 
 def staged_file_stream(spark: SparkSession, stage_dir: str, pattern: str = "*.gz",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = MOST_FILES) -> DataFrame:
     """Staged CSV files as a stream of their lines: (stage_file, staged_at, line_no, record).
 
     Each file is read whole (gzip is decompressed on read) and split into
@@ -48,12 +51,12 @@ def staged_file_stream(spark: SparkSession, stage_dir: str, pattern: str = "*.gz
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("staged_at"),
         F.col("value"))
     lines = files.select("stage_file", "staged_at",
-                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("pos", "record"))
+                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "record"))
     return lines.select("stage_file", "staged_at", (F.col("pos") + 1).cast("int").alias("line_no"), "record")
 
 
 def ingest_staged_files(spark: SparkSession, stage_dir: str, target: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = MOST_FILES) -> None:
     """Load the good lines of every newly staged CSV file into ``target``; skip bad lines."""
     lines = staged_file_stream(spark, stage_dir, max_files_per_trigger=max_files_per_trigger)
     good = good_rows(parse_records(data_lines(lines), keep=["stage_file"]), keep=["stage_file"])
@@ -68,7 +71,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest_new_files(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> None:
+                     max_files_per_trigger: int | None = MOST_FILES) -> None:
     """Load the good lines of every newly landed file into ``target``; skip bad lines."""
     lines = stage_stream(spark, landing, max_files_per_trigger)
     good = good_rows(parse_records(data_lines(lines), keep=["stage_file"]), keep=["stage_file"])
@@ -89,7 +92,7 @@ def _overwrite_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def audit_new_files(spark: SparkSession, landing: str, audit_path: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = MOST_FILES) -> None:
     """Append one audit row per newly landed staged file: lines read, loaded, rejected."""
     files = stage_stream(spark, landing, max_files_per_trigger)
 
@@ -108,12 +111,13 @@ def audit_new_files(spark: SparkSession, landing: str, audit_path: str, checkpoi
 
 
 def gated_ingest_new_files(spark: SparkSession, landing: str, target: str, quarantine: str, checkpoint: str,
-                           threshold: float = 95.0, max_files_per_trigger: int | None = None) -> None:
+                           threshold: float = 95.0, max_files_per_trigger: int | None = MOST_FILES) -> None:
     """Load a newly landed file's good lines only when its good share reaches ``threshold``.
 
     A file's ``good_pct`` is 100 * good data lines / data lines (0 without
-    data lines).  Files below the threshold load nothing and are recorded in
-    ``quarantine`` with their ``good_pct``.
+    data lines).  Files below the threshold load nothing: they are recorded in
+    ``quarantine`` with their ``good_pct``, and all their lines, the header
+    too, go to the folder beside it whose name ends in ``_lines``.
     """
     lines = stage_stream(spark, landing, max_files_per_trigger)
 
@@ -141,7 +145,9 @@ def gated_ingest_new_files(spark: SparkSession, landing: str, target: str, quara
         good = good_rows(parsed, keep=["stage_file"]).join(decided.where("passed").select("stage_file"),
                                                            "stage_file", "left_semi")
         _overwrite_batch(good, target, batch_id)
-        _overwrite_batch(decided.where(~F.col("passed")).select("stage_file", "good_pct"), quarantine, batch_id)
+        failed = decided.where(~F.col("passed")).select("stage_file", "good_pct")
+        _overwrite_batch(failed, quarantine, batch_id)
+        _overwrite_batch(batch.join(failed.select("stage_file"), "stage_file", "left_semi"), f"{quarantine}_lines", batch_id)
 
     _run(lines.writeStream.foreachBatch(handle), checkpoint)
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import bag
+from comparing import bag
 from rowsmith.operators import generate as G
 from rowsmith.plans import generate as P
 

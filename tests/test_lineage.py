@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_bag
+from comparing import assert_same_bag
 from rowsmith.functions.text import path_stem, split_path_list
 from rowsmith.functions.urls import asset_url
 from rowsmith.operators import lineage as G

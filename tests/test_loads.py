@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_bag, bag
+from comparing import assert_same_bag, bag
 from rowsmith.operators import load as L
 from rowsmith.operators.conform import conform_schema, declared_columns
 from rowsmith.plans import customer, sales

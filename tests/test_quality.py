@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_bag, bag
+from comparing import assert_same_bag, bag
 from rowsmith.operators import quality as Q
 from rowsmith.plans import quality
 from rowsmith.sources import targets

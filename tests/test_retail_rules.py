@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_bag
+from comparing import assert_same_bag
 from rowsmith.operators.retail import RETAIL_HEADER, parse_records
 from rowsmith.plans import retail
 

@@ -118,7 +118,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> dict
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", "text").repartition(8, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")).checkpoint()
     sums = sample.coalesce(8).mapInArrow(context_sums, "sums binary").toPandas()["sums"]  # 4 MB from each task
-    total = sum(np.frombuffer(x, np.float32).reshape(SLOTS, DIMS).astype(np.float64) for x in sums)
+    total = sum(np.frombuffer(x, np.float32).reshape(SLOTS, DIMS).astype(np.float64) for x in sums) + np.zeros((SLOTS, DIMS))
     vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6) + 0.5 * index_vectors()
     vectors = vectors.astype(np.float32)
 

@@ -20,7 +20,8 @@ def valid_vectors(vectors: DataFrame, *columns: str) -> tuple[DataFrame, int]:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), *columns, v.alias("embedding")).where(
         F.col("vec_id").isNotNull() & v.isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.exists(v, lambda x: x != 0))
     most = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("embedding") == (most["size"] if most else 0)), most["size"] if most else 0
+    dims = most["size"] if most else 1
+    return rows.where(F.size("embedding") == dims), dims
 
 
 def matrix(column: pa.Array, dims: int) -> np.ndarray:

@@ -110,7 +110,7 @@ def pseudonym(value: Column, key: Column) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str = "change this key") -> DataFrame:
-    """All rows of ``docs`` with personal values in ``text`` replaced, and how many were: ``n_private``.
+    """All rows of ``docs`` with personal values in ``text`` replaced, and ``n_private``, how many were found (invalid dates included).
 
     Card and account numbers, phone and social security numbers, IPv4 addresses and valid dates are
     permuted within their format under ``key``.  Mail names, passwords, tokens and access keys get

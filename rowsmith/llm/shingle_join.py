@@ -5,14 +5,15 @@ among their first shingles.  Rare shingles come first and are signatures by them
 from passages that many documents hold, come last; pairs of them are the signatures, and the prefix is
 longer by what pairs can miss.
 
-Sets that share a signature, directly or through others, form a family.  In it, short outlines of the sets
-rule out most pairs.  The likeliest links that could join the family are verified on the whole texts first;
+Sets that share a signature and have similar outlines, directly or through others, form a family.  In it,
+the outlines rule out most pairs.  The likeliest links that could join the family are verified on the whole texts first;
 after that only pairs that these links have not joined are left to verify.
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -153,12 +154,12 @@ def signature_rows(batches: Iterator[pa.RecordBatch], known: np.ndarray, ranks:
                 at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
                 rank = np.where(known[at] == tokens, ranks[at], 0)
             found = signatures(tokens, rank)
-            rows.append((found, np.full(len(found), node)))
+            rows.append((found, np.full(len(found), node), np.full(len(found), len(tokens))))
             if len(rows) == 512:
-                yield as_batch(rows, ["signature", "node"])
+                yield as_batch(rows, ["signature", "node", "n"])
                 rows = []
         if rows:
-            yield as_batch(rows, ["signature", "node"])
+            yield as_batch(rows, ["signature", "node", "n"])
 
 
 def as_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -185,6 +186,67 @@ def relatives(batches: Iterator[pa.RecordBatch], kinds: int = 1) -> Iterator[pa.
             yield as_batch([tuple(np.unique(np.stack([hub[keep], node[keep], own[keep] % kinds]), axis=1))], ["hub", "node", "kind"])
 
 
+def sharing_sets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets that share a signature, from rows sorted by signature and node.
+
+    Up to ``limit`` sets with one signature give each pair whose sizes allow a link (star = 0).  More than
+    that give their first set with every other one (star = 1), so rows grow only with the signatures.
+    """
+    held, is_star = [np.empty(0, np.int64)] * 3, False
+    for batch in itertools.chain(batches, [None]):
+        columns = held if batch is None else [np.concatenate([old, new.to_numpy()]) for old, new in zip(held, batch.columns, strict=True)]
+        if not len(columns[0]):
+            continue
+        own, node = columns[:2]
+        fresh = np.append(True, (own[1:] != own[:-1]) | (node[1:] != node[:-1]))
+        own, node, n = (x[fresh] for x in columns)
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        sizes = np.diff(np.append(starts, len(own)))
+        large = sizes > limit
+        large[0] |= is_star
+        is_star = bool(large[-1])
+        end = len(own)
+        if batch is not None:  # the last signature may go on in the next batch
+            kept = slice(starts[-1], starts[-1] + 1 if is_star else None)
+            held = [own[kept], node[kept], n[kept]]
+            end = end if is_star else int(starts[-1])
+        in_large = np.repeat(large, sizes)
+        hub = np.repeat(node[starts], sizes)
+        star = np.flatnonzero(in_large & (hub != node))
+        found = [(hub[star], node[star], np.ones(len(star), np.int64))]
+        own, node, n, small = own[:end], node[:end], n[:end], ~in_large[:end]
+        for step in range(1, min(limit, end)):
+            same = small[step:] & (own[step:] == own[:-step])
+            if not same.any():
+                break
+            a = np.flatnonzero(same & (5 * np.minimum(n[step:], n[:-step]) >= 4 * np.maximum(n[step:], n[:-step])))
+            found.append((np.minimum(node[a], node[a + step]), np.maximum(node[a], node[a + step]), np.zeros(len(a), np.int64)))
+        yield as_batch([tuple(np.unique(np.concatenate([np.stack(x) for x in found], axis=1), axis=1))], ["hub", "node", "star"])
+
+
+def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose outlines allow a link."""
+    for batch in batches:
+        for k in range(0, batch.num_rows, 512):
+            rows = batch.slice(k, 512)
+            size = rows.num_rows
+            outlines = rows.column("hub_outline").to_pylist() + rows.column("outline").to_pylist()
+            total = rows.column("hub_n").to_numpy() + rows.column("n").to_numpy()
+            keep = 9 * differences(outlines, np.arange(size), np.arange(size, 2 * size)) <= total
+            yield rows.select(["hub", "node"]).filter(pa.array(keep))
+
+
+def family_links(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (hub, node) that hold families together: each similar pair lies in one family.
+
+    Two unlike texts often share a rare phrase by chance.  Their outlines tell them apart here; else such
+    chains would join most of a large corpus into one family.
+    """
+    hubs = sets.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("outline").alias("hub_outline"))
+    by_outline = shared.where("star = 0").join(hubs, "hub").join(sets, "node").select("hub", "node", "hub_n", "n", "hub_outline", "outline")
+    return by_outline.mapInArrow(alike, "hub long, node long").union(shared.where("star = 1").select("hub", "node"))
+
+
 def family_pairs(batches: Iterator[pa.RecordBatch], tree: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of different roots whose outlines allow a link, from rows sorted by group.
 
@@ -337,10 +399,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     order = np.argsort(known)
     table = spark.sparkContext.broadcast((known[order], np.minimum(15, np.log2(np.maximum(counts[order], 1)).astype(np.int64))))
 
-    found = texts.select("text").mapInArrow(lambda batches: signature_rows(batches, *table.value), "signature long, node long")
-    related = found.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(relatives, "hub long, node long, kind long").select("hub", "node")
-    families = components(related).withColumnRenamed("root", "family")
+    found = texts.select("text").mapInArrow(lambda batches: signature_rows(batches, *table.value), "signature long, node long, n long")
+    limit = PAIRED
+    shared = found.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
+        lambda batches: sharing_sets(batches, limit), "hub long, node long, star long").distinct().checkpoint()
     sets = summary.where("shingles is null").groupBy("node").agg(F.first("n").alias("n"), F.first("outline").alias("outline"))
+    families = components(family_links(shared, sets)).withColumnRenamed("root", "family")
     families = families.join(sets, "node").withColumn("root", F.col("node")).checkpoint()
 
     first = likely_pairs(families, True).checkpoint()

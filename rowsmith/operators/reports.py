@@ -181,3 +181,23 @@ def money_quantiles(df: DataFrame, table_name: str, column: str, accuracy: int =
                       F.col("n").cast("bigint").alias("n"),
                       *[F.col("q")[i].cast(T.DecimalType(14, 2)).alias(name)
                         for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+def copy_differences(source: DataFrame, copied: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between a table and its copy: (key, source_rows, copy_rows, changed_columns).
+
+    Rows of one key are alike on each side, so counts and one row per side decide.  Both tables meet in one
+    aggregate, which shrinks repeated keys before the shuffle.  ``changed_columns`` follows the table's order
+    and is empty for a key that one side lacks.
+    """
+    columns = [c for c in source.columns if c != key]
+    sides = [side.select(key, F.struct(*columns).alias("row"), F.lit(copy).alias("copy")) for side, copy in ((source, False), (copied, True))]
+    in_copy = F.col("copy")
+    both = sides[0].unionByName(sides[1]).groupBy(key).agg(
+        F.count_if(~in_copy).alias("source_rows"), F.count_if(in_copy).alias("copy_rows"),
+        F.first(F.when(~in_copy, F.col("row")), ignorenulls=True).alias("a"),
+        F.first(F.when(in_copy, F.col("row")), ignorenulls=True).alias("b"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(f"a.`{c}`").eqNullSafe(F.col(f"b.`{c}`")), F.lit(c)) for c in columns]))
+    present = (F.col("source_rows") > 0) & (F.col("copy_rows") > 0)
+    return both.select(key, "source_rows", "copy_rows", F.when(present, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns")).where(
+        (F.col("source_rows") != F.col("copy_rows")) | (F.size("changed_columns") > 0))

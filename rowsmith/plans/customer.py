@@ -139,6 +139,43 @@ def payment_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
     return both.select("OrderID", "order_total", F.coalesce("payments", F.lit(0)).cast("long").alias("payments"), "paid", status.alias("status"))
 
 
+def customer_summary(spark: SparkSession, source_root: str) -> DataFrame:
+    """One row per customer with the totals of their addresses, orders, payments and support tickets.
+
+    Repeated rows of a key count once.  Every table is summed to one row per join key before it is joined,
+    so no total multiplies another and a busy customer is one row in each join.
+    """
+    def once(table: str, key: str) -> DataFrame:
+        return read_table(spark, source_root, table).dropDuplicates([key])
+
+    addresses = once("customer_addresses", "AddressID").groupBy("CustomerID").agg(F.count(F.lit(1)).alias("addresses"))
+    tickets = once("customer_support_tickets", "TicketID").groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("ResolutionStatus") == "Open").alias("open_tickets"))
+    paid = once("customer_payments", "PaymentID").groupBy("OrderID").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("PaymentAmount").alias("paid_amount"))
+    orders = once("customer_orders", "OrderID").join(paid, "OrderID", "left").groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("TotalAmount").alias("ordered_amount"),
+        F.max("OrderDate").alias("last_order_date"), F.sum("payments").alias("payments"),
+        F.sum("paid_amount").alias("paid_amount"))
+    rows = read_table(spark, source_root, "customers").select("CustomerID").distinct()
+    for totals in (addresses, orders, tickets):
+        rows = rows.join(totals, "CustomerID", "left")
+
+    def filled(name: str, kind: str = "bigint"):
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    return rows.select("CustomerID", filled("addresses"), filled("orders"), filled("ordered_amount", "decimal(22,2)"),
+                       "last_order_date", filled("payments"), filled("paid_amount", "decimal(22,2)"),
+                       filled("tickets"), filled("open_tickets"))
+
+
+def build_customer_summary(spark: SparkSession, source_root: str) -> DataFrame:
+    """The customer summary, written to its target table."""
+    target = f"{run_folder(spark, 'customer_summary')}/target/customer_summary"
+    targets.replace(customer_summary(spark, source_root), target)
+    return targets.read_target(spark, target)
+
+
 def unpaid_orders(spark: SparkSession, source_root: str) -> DataFrame:
     """Orders with no payment: the rows the order-payment extract drops."""
     return unpaid(read_table(spark, source_root, "customer_orders"),
@@ -233,6 +270,22 @@ SELECT t.TicketID, t.CustomerID, t.IssueType, t.Description, t.TicketDate, t.Res
 FROM customer_support_tickets t JOIN customers c ON t.CustomerID = c.CustomerID
 """
 
+CUSTOMER_SUMMARY_SQL = """
+WITH a AS (SELECT CustomerID, count(DISTINCT AddressID) AS addresses FROM customer_addresses GROUP BY 1),
+t AS (SELECT CustomerID, count(DISTINCT TicketID) AS tickets,
+        count(DISTINCT TicketID) FILTER (WHERE ResolutionStatus = 'Open') AS open_tickets
+      FROM customer_support_tickets GROUP BY 1),
+o AS (SELECT DISTINCT OrderID, CustomerID, OrderDate, TotalAmount FROM customer_orders),
+s AS (SELECT CustomerID, count(*) AS orders, sum(TotalAmount) AS ordered_amount, max(OrderDate) AS last_order_date FROM o GROUP BY 1),
+p AS (SELECT o.CustomerID, count(*) AS payments, sum(PaymentAmount) AS paid_amount
+      FROM (SELECT DISTINCT PaymentID, OrderID, PaymentAmount FROM customer_payments) JOIN o USING (OrderID) GROUP BY 1)
+SELECT c.CustomerID, coalesce(addresses, 0) AS addresses, coalesce(orders, 0) AS orders,
+  coalesce(ordered_amount, 0) AS ordered_amount, last_order_date, coalesce(payments, 0) AS payments,
+  coalesce(paid_amount, 0) AS paid_amount, coalesce(tickets, 0) AS tickets, coalesce(open_tickets, 0) AS open_tickets
+FROM (SELECT DISTINCT CustomerID FROM customers) c LEFT JOIN a USING (CustomerID) LEFT JOIN s USING (CustomerID)
+LEFT JOIN p USING (CustomerID) LEFT JOIN t USING (CustomerID)
+"""
+
 PAYMENT_RECONCILIATION_SQL = """
 WITH o AS (SELECT OrderID, any_value(TotalAmount) AS order_total FROM customer_orders WHERE OrderID IS NOT NULL GROUP BY OrderID),
 p AS (SELECT PaymentID, any_value(OrderID) AS OrderID, any_value(PaymentAmount) AS amount FROM customer_payments GROUP BY PaymentID),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators import quality as Q
 from rowsmith.operators.reports import (column_profile, money_quantiles, orphan_keys, repeated_rows,
                                         top_values_by_column, union_all)
+from rowsmith.plans.customer import customer_summary
 from rowsmith.session import run_folder
 from rowsmith.sources import targets
 from rowsmith.sources.tables import CUSTOMER_SOURCE_TABLES, DOMAIN_TABLES, read_table
@@ -23,6 +24,16 @@ CHECKED_COLUMNS = {
     "customer_addresses": ["CustomerID", "PostalCode"],
 }
 
+#: Tables that rules can name, each with its asset id and its four-part name.
+NAMED_ASSETS = {table: (f"id-{table}", ("source", "sales", "dbo", table)) for table in ("customers", "customer_orders", "order_items")}
+
+#: Rules of guarded writes: (rule_id, write, asset id or four-part name, operator, threshold).
+NAMED_RULES = [(1, "summary", "id-customers", ">", "50.00"),
+               (2, "summary", ("source", "sales", "dbo", "customer_orders"), ">", "30.00"),
+               (3, "archive", "id-order_items", "=", "99.00"),
+               (4, "archive", ("source", "sales", "old", "customers"), ">", "0.00"),
+               (5, "archive", "id-returns", "<", "100.00")]
+
 #: Money columns whose quantiles are reported.
 MONEY_COLUMNS = [("customer_orders", "TotalAmount"), ("customer_payments", "PaymentAmount"),
                  ("order_items", "PricePerItem"), ("salesorders", "GROSSAMOUNT"), ("salesorderitems", "NETAMOUNT")]
@@ -68,6 +79,32 @@ def gated_load(spark: SparkSession, source_root: str, rules=None, checked=None,
     return evaluated
 
 
+def gate_named_assets(spark: SparkSession, source_root: str, assets=None, rules=None, writes=None) -> DataFrame:
+    """Run each guarded write only if all of its threshold rules pass; one row per rule.
+
+    ``assets`` maps each table to its asset id and four-part name (connection, database, schema, table), and
+    a rule names its table by either.  A rule for an unknown asset has no score and fails.  All rules are
+    evaluated before the first write.  ``writes`` maps a write's name to a function without arguments.
+    """
+    assets, rules = assets or NAMED_ASSETS, rules or NAMED_RULES
+    tables = {name: table for table, names in assets.items() for name in names}
+    found = Q.rules_frame(spark, [(number, tables.get(asset), condition, threshold) for number, _, asset, condition, threshold in rules])
+    scores = union_all([Q.score(read_table(spark, source_root, table), table) for table in assets])
+    guards = spark.createDataFrame([(number, write) for number, write, *_ in rules], "rule_id int, guarded_write string")
+    all_met = F.bool_and("condition_met").over(Window.partitionBy("guarded_write"))
+    evaluated = Q.evaluate_rules(found, scores).join(guards, "rule_id").select(
+        "rule_id", "guarded_write", F.col("asset").alias("table_name"), "condition", "threshold", "metric", "condition_met",
+        all_met.alias("write_runs")).checkpoint(eager=True)
+    if writes is None:
+        run = run_folder(spark, "gate_named_assets")
+        writes = {"summary": lambda: targets.replace(customer_summary(spark, source_root), f"{run}/target/summary"),
+                  "archive": lambda: targets.append(read_table(spark, source_root, "customers"), f"{run}/target/archive")}
+    passed = {row["guarded_write"] for row in evaluated.where("write_runs").select("guarded_write").distinct().collect()}
+    for name in sorted(passed):
+        writes[name]()
+    return evaluated
+
+
 def profile_columns(spark: SparkSession, source_root: str) -> DataFrame:
     """Type and non-null count of every column of every domain table."""
     return union_all([column_profile(read_table(spark, source_root, t), t) for t in DOMAIN_TABLES])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.operators import load as L
@@ -127,6 +127,35 @@ def latest_salesorder_snapshot(spark: SparkSession, source_root: str) -> DataFra
     return latest_snapshot(read_table(spark, source_root, "salesorders"))
 
 
+def version_history(orders: DataFrame, key: str = "SALESORDERID", version: str = "CHANGEDAT") -> DataFrame:
+    """Every distinct version with ``valid_to``, the next later ``version`` of its key, and ``is_current``.
+
+    A null ``version`` is the earliest.  Only the distinct dates of a key are ordered; rows that share a
+    date all stay and share the end of their validity.
+    """
+    dates = orders.select(key, version).distinct()
+    following = F.lead(version).over(Window.partitionBy(key).orderBy(F.col(version).asc_nulls_first()))
+    ends = dates.select(F.col(key).alias("_key"), F.col(version).alias("_from"), following.alias("valid_to"))
+    rows = orders.distinct()
+    joined = rows.join(ends, (rows[key] == ends["_key"]) & rows[version].eqNullSafe(ends["_from"]))
+    return joined.select(*orders.columns, "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def build_salesorder_history(spark: SparkSession, source_root: str) -> DataFrame:
+    """The version history of all sales order snapshots, written to its target table."""
+    target = f"{run_folder(spark, 'salesorder_history')}/target/salesorder_history"
+    targets.replace(version_history(read_table(spark, source_root, "salesorders")), target)
+    return targets.read_target(spark, target)
+
+
+SALESORDER_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM salesorders)
+SELECT *, valid_to IS NULL AS is_current
+FROM (SELECT v.*, (SELECT min(l.CHANGEDAT) FROM salesorders l WHERE l.SALESORDERID = v.SALESORDERID
+                   AND (v.CHANGEDAT IS NULL OR l.CHANGEDAT > v.CHANGEDAT)) AS valid_to FROM v)
+"""
+
+
 def reverse_copy(spark: SparkSession, source: DataFrame, target: str, stage_folder: str) -> DataFrame:
     """Copy a whole table into an existing target through a headered CSV stage, binding by name.
 

@@ -14,8 +14,10 @@ def salvage(spark: SparkSession, responses: DataFrame, rejects_path: str, id_col
     """(id, status, records) per response; rejected texts go to ``rejects_path`` with their text.
 
     Rejects never fail the job.  The rejects are written first; the returned
-    outcome is the same lazy parse, evaluated again when it is read.
+    outcome is the same lazy parse, evaluated again when it is read.  Objects
+    that repeat a key are valid JSON, so the session is set to accept them.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = responses.select(F.col(id_col), F.col(text_col), salvage_records(F.col(text_col)).alias("_s"))
     rejects = parsed.where(F.col("_s.status") == "rejected").select(id_col, text_col)
     targets.append(rejects, rejects_path)

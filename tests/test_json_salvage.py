@@ -14,6 +14,7 @@ TEXTS = [
     (8, "['single quotes']", "rejected", 0),
     (9, '{"a": 1}', "rejected", 0),
     (10, 'see [1, 2] and [3]', "rejected", 0),
+    (11, '[{"a": 1, "a": 2}]', "parsed", 1),
 ]
 
 

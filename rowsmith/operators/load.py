@@ -70,9 +70,13 @@ def guard_non_empty(df: DataFrame, on_empty: str = "skip") -> bool:
     return True
 
 
-def stage_extract(df: DataFrame, stage_root: str, run_id: str, name: str) -> str:
-    """Write an extract as headered gzip CSV in this run's stage folder, in files of even size."""
-    return csv_stage.stage_put(spread(df), stage_root, run_id, name)
+def stage_extract(df: DataFrame, stage_root: str, run_id: str, name: str, rows: Observation | None = None) -> str:
+    """Write an extract as headered gzip CSV in this run's stage folder, in files of even size.
+
+    ``rows`` observes how many rows are written, as ``n``.
+    """
+    df = spread(df)
+    return csv_stage.stage_put(df.observe(rows, F.count(F.lit(1)).alias("n")) if rows else df, stage_root, run_id, name)
 
 
 def read_staged(spark: SparkSession, folder: str, specs: list[ColumnSpec]) -> DataFrame:

@@ -86,6 +86,7 @@ def test_direct_append_skips_empty_and_appends_copies(spark, tmp_path):
     ("csv_round_trip_tickets", customer.TICKETS_ROUND_TRIP_SQL),
     ("extract_dropout_counts", customer.EXTRACT_DROPOUT_COUNTS_SQL),
     ("unpaid_orders", customer.UNPAID_ORDERS_SQL),
+    ("reconcile_extract_loads", customer.RECONCILE_EXTRACT_LOADS_SQL),
 ])
 def test_customer_jobs_match_sql(spark, odd, name, sql):
     assert_same_bag(getattr(customer, name)(spark, odd), odd, sql)
@@ -108,6 +109,15 @@ def test_staged_load_rerun_appends_again(spark, small, tmp_path):
     assert second.rows_after == first.rows_after + second.rows_loaded
 
 
+def test_reconciled_loads_go_on_after_an_extract_that_cannot_run(spark, small, tmp_path):
+    for name in ("customers", "customer_addresses"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    got = {r["extract"]: tuple(r)[1:] for r in customer.reconcile_extract_loads(spark, str(tmp_path)).collect()}
+    n = customer.customer_full(spark, small).count()
+    assert got == {"customer_full": (n, n, n, "loaded"), "order_payments": (None, None, None, "failed"),
+                   "customer_tickets": (None, None, None, "failed")}
+
+
 def test_latest_snapshot_keeps_latest(spark):
     rows = [("A", None, 1), ("A", dt.date(2024, 1, 2), 2), ("A", dt.date(2024, 1, 1), 3),
             ("B", None, 4), ("B", None, 4)]

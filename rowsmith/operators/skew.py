@@ -2,8 +2,8 @@
 
 ``skew_join`` finds the hot keys of one side (at most ``max_hot`` of them, so
 the list is small enough to broadcast by construction), spreads that side's
-hot rows over ``salts`` buckets by a hash of the row, and replicates the
-other side's matching rows once per bucket.  Cold keys join as usual.  The
+hot rows over buckets by a hash of the row, as many as the key's rows need, and
+replicates the other side's matching rows once per bucket.  Cold keys join as usual.  The
 salt is a hash, not a random draw, so a retried task rebuilds the same rows.
 
 ``dense_index`` numbers rows 0..n-1 in a total order without moving all rows
@@ -13,48 +13,46 @@ per partition) and an offset per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, max_hot: int = 1000) -> list:
-    """Keys holding more than 1/``max_hot`` of the rows.
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = 10_000, max_hot: int = 1000) -> dict[int, list]:
+    """The keys with more than ``rows_per_task`` rows, by the number of buckets their rows are split into.
 
-    At most ``max_hot`` keys can pass that bar, so the list is bounded by
-    construction and safe to hold on the driver and ship to every task.  One
-    job returns the ``max_hot`` most frequent keys together with the row
-    total, from the same grouped counts.
+    That number is a power of two, so keys fall into few classes.  Only the
+    ``max_hot`` most frequent keys count, which bounds the list for the driver
+    and every task; each key beyond them holds less than 1/``max_hot`` of the rows.
     """
-    counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    top = (counts.where(F.col("_hot_key").isNotNull()).orderBy(F.col("_n").desc()).limit(max_hot)
-           .withColumn("_total", F.lit(False)))
-    total = counts.agg(F.sum("_n").alias("_n")).select(
-        F.lit(None).cast(counts.schema["_hot_key"].dataType).alias("_hot_key"), "_n", F.lit(True).alias("_total"))
-    rows = top.unionByName(total).collect()
-    total_rows = next((r["_n"] for r in rows if r["_total"]), 0) or 0
-    threshold = max(total_rows // max_hot, 1)
-    return [r["_hot_key"] for r in rows if not r["_total"] and r["_n"] > threshold]
+    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    hot: dict[int, list] = {}
+    for row in counts.where(F.col("n") > rows_per_task).orderBy(F.desc("n")).limit(max_hot).collect():
+        hot.setdefault(1 << ((row["n"] - 1) // rows_per_task).bit_length(), []).append(row["key"])
+    return hot
 
 
-def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, salts: int = 16,
-              max_hot: int = 1000, hot: list | None = None) -> DataFrame:
-    """Inner join ``left.left_key == right.right_key`` with hot right keys split ``salts`` ways.
+def skew_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, rows_per_task: int = 10_000,
+              hot: dict[int, list] | None = None) -> DataFrame:
+    """Inner join ``left.left_key == right.right_key`` with hot right keys split into buckets.
 
     Rows of ``right`` under a hot key are bucketed by a hash of the whole
     row; the ``left`` rows of that key are copied into every bucket, so pass
-    the side with fewer rows per key as ``left``.  Pass ``hot`` to reuse a
-    hot-key list across several joins with one ``right``.  Without hot keys
-    this is a plain equi-join.
+    the side with fewer rows per key as ``left``.  Pass ``hot`` to reuse the
+    ``hot_keys`` of one ``right`` in several joins.  Without hot keys this is
+    a plain equi-join.
     """
-    hot = hot_keys(right, right_key, max_hot) if hot is None else hot
+    hot = hot_keys(right, right_key, rows_per_task) if hot is None else hot
     if not hot:
         return left.join(right, left[left_key] == right[right_key], "inner")
-    r_hot = F.col(right_key).isin(hot)
-    r = right.withColumn("_salt", F.when(r_hot, F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]),
-                                                       F.lit(salts))).otherwise(F.lit(0)))
-    l_hot = F.col(left_key).isin(hot)
-    lft = left.withColumn("_salt", F.explode(F.when(l_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
-                                             .otherwise(F.array(F.lit(0)))))
+
+    def buckets(key: str) -> Column:
+        number = F.lit(1)
+        for n, keys in hot.items():
+            number = F.when(F.col(key).isin(keys), n).otherwise(number)
+        return number
+
+    r = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), buckets(right_key)).cast("int"))
+    lft = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets(left_key) - 1)))
     return lft.join(r, (lft[left_key] == r[right_key]) & (lft["_salt"] == r["_salt"]), "inner").drop("_salt")
 
 

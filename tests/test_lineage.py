@@ -155,13 +155,33 @@ def test_report_renders_and_collapses(spark):
     assets = assets_frame(spark, rows)
     edges = edges_frame(spark, [("j", f"a{i}") for i in range(22)])
     _, lists, summary = lineage.impact(spark, assets, edges, "dags/job.py", base_url="https://cat.example/app")
-    report = G.render_report(lists, summary).first()
-    assert report["collapsed"] is True
-    assert "<details>" in report["report"] and "### `job.py`" in report["report"]
-    assert "[Unknown](https://cat.example/observe/data/r0/measures)" in report["report"]
+    report = [r["text"] for r in G.render_report(lists, summary).orderBy("part", "file").collect()]
+    assert len(report) == 4 and report[1].startswith("<details>") and report[3] == "</details>"
+    assert "### `job.py`" in report[2]
+    assert "[Unknown](https://cat.example/observe/data/r0/measures)" in report[2]
     _, none_lists, none_summary = lineage.impact(spark, assets, edges, "dags/other.py")
-    empty = G.render_report(none_lists, none_summary).first()
-    assert empty["collapsed"] is False and "0 direct and 0 indirect" in empty["report"]
+    empty = [r["text"] for r in G.render_report(none_lists, none_summary).collect()]
+    assert len(empty) == 1 and "0 direct and 0 indirect" in empty[0]
+
+
+def test_paths_of_pushes_give_the_same_impacts_as_a_list(spark, graph):
+    assets, edges = graph
+    # A made-up push that changes one job.
+    events = spark.createDataFrame([([{"added": ["dags/job_one.py"], "modified": ["notes.txt"], "removed": None}],)],
+                                   "commits array<struct<added:array<string>,modified:array<string>,removed:array<string>>>")
+    _, pushed, _ = lineage.impact(spark, assets, edges, lineage.changed_files(events))
+    _, listed, _ = lineage.impact(spark, assets, edges, "dags/job_one.py, notes.txt")
+    assert pushed.collect() == listed.collect() and listed.count() == 1
+
+
+def test_hot_keys_are_split_and_join_like_others(spark):
+    from rowsmith.operators.skew import hot_keys, skew_join
+    right = spark.range(100).selectExpr("if(id < 70, 1, if(id < 95, 2, 3)) as k", "id")
+    left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e"), (None, "f")], "j int, s string")
+    assert hot_keys(right, "k", 10) == {8: [1], 4: [2]}
+    got = sorted((r["j"], r["s"], r["id"]) for r in skew_join(left, right, "j", "k", 10).collect())
+    assert got == sorted((r["j"], r["s"], r["id"]) for r in left.join(right, left["j"] == right["k"]).collect())
+    assert len(got) == 2 * 70 + 25 + 5
 
 
 def test_direct_and_indirect_are_disjoint(spark, odd):

@@ -36,7 +36,10 @@ def in_cells(batches: Iterator[pa.RecordBatch], centres: np.ndarray, least: floa
 
 
 def links_in_parts(batches: Iterator[pa.RecordBatch], dims: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Per part and left vector with links: how many, and the smallest id that its links reach within the part."""
+    """Per part and vector with links: how many it has as a left one, and the smallest id that links reach within the part.
+
+    Right vectors are given too, with no links counted: they hold together what they link in different parts.
+    """
     for part in parts(batches):
         side, ids, copies = (part.column(name).to_numpy() for name in ("side", "vec_id", "copies"))
         x = matrix(part.column("embedding"), dims)
@@ -53,7 +56,9 @@ def links_in_parts(batches: Iterator[pa.RecordBatch], dims: int, least: float) -
             far = np.where(linked, reach[:, None], np.iinfo(np.int64).max).min(0)
             far = np.minimum(far, ids[right])
             reach = np.minimum(reach, np.where(linked, far, np.iinfo(np.int64).max).min(1))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[left[some]]), pa.array(n[some].astype(np.int64)), pa.array(reach)], names=["vec_id", "n", "reach"])
+        met = np.flatnonzero(linked.any(0) & (far < ids[right]))
+        columns = np.append(ids[left[some]], ids[right[met]]), np.append(n[some], np.zeros(len(met))).astype(np.int64), np.append(reach, far[met])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["vec_id", "n", "reach"])
 
 
 def vector_classes(vectors: DataFrame, least: float = LEAST, most: int = 20_000, per_cell: int = 4096, block: int = 1024) -> DataFrame:

@@ -53,6 +53,18 @@ def test_classes_equal_brute_force(spark, rows):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 906))
 
 
+def test_a_hub_holds_its_class_together(spark):
+    """The hub has the largest id, and its neighbours aren't linked with each other; its cell has more left blocks than right ones."""
+    axes = np.concatenate([np.eye(16)[1:], -np.eye(16)[1:]])
+    hub = np.eye(16)[:1]
+    x = np.concatenate([0.75 * hub + (1 - 0.75 ** 2) ** 0.5 * axes, -0.6 * hub + 0.8 * axes, hub])
+    table = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(x)], "vec_id long, label int, embedding array<double>")
+    found = {r["vec_id"]: r for r in vector_copies.vector_classes(table, least=0.7, per_cell=30, block=35).collect()}
+    assert [found[i]["component_id"] for i in range(61)] == [0] * 30 + list(range(30, 60)) + [0]
+    assert [i for i in range(61) if found[i]["kept"]] == [0, *range(30, 60)]
+    assert found[60]["n_links"] == 30
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert vector_search.nearest_vectors(table, table).count() == 0

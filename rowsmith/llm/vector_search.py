@@ -29,6 +29,9 @@ def build_tree(x: np.ndarray, leaves: int, branches: int = 8) -> dict:
             return count - 1
         centres = kmeans(rows, min(branches, wanted), spherical=False)
         near = nearest(rows, centres)
+        if (near == near[0]).all():  # equal vectors can't be divided
+            count += 1
+            return count - 1
         return {"centres": centres, "children": [node(rows[near == k], round(wanted * np.mean(near == k))) for k in range(len(centres))]}
 
     root = node(x, leaves)

@@ -65,6 +65,15 @@ def test_a_hub_holds_its_class_together(spark):
     assert found[60]["n_links"] == 30
 
 
+def test_nearest_among_many_equal_vectors(spark):
+    x = np.random.default_rng(5).normal(size=(1500, 4))
+    x[::3] = x[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table.where("vec_id in (0, 300, 301)"), table, k=5, recall=1.0, per_leaf=20, block=64).collect()
+    got = {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (0, 300, 301)}
+    assert got[0] == [3, 6, 9, 12, 15] and got[300] == [0, 3, 6, 9, 12] and len(got[301]) == 5
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert vector_search.nearest_vectors(table, table).count() == 0

@@ -2,7 +2,8 @@
 
 Every run of two (names) or four (notices) words of a text is looked up among the templates' runs.  Each hit
 votes for a diagonal: its place in the text less its place in the template.  A template that stands in the text
-gathers its votes on one diagonal, or on neighbouring ones if words were added or left out.
+gathers its votes on one diagonal, or on neighbouring ones if words were added or left out.  Where neighbouring
+diagonals together cover a notice, the words that stand there are compared with the notice's own.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def template_rows(names: Mapping[str, str], notices: Mapping[str, str]) -> list[
 
 
 def word_runs(batches: Iterator[pa.RecordBatch], known: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Each text's number of words, and the hashes and places of its word runs that templates have."""
+    """Each text's number of words, and its word runs that templates have: hash, place, and the words there and NEAR more."""
     hasher = WordHasher(plain_words())
     small = {}
     for width, grams in known.items():
@@ -66,17 +67,46 @@ def word_runs(batches: Iterator[pa.RecordBatch], known: dict[int, np.ndarray]) -
                 runs = window_hashes(words, width)
                 places = np.flatnonzero(small[width][(runs & U64(0xFFFF)).astype(np.int64)])
                 places = places[np.isin(runs[places], grams) & (text[places] == text[places + width - 1])]
-                found += zip(text[places].tolist(), runs[places].view(np.int64).tolist(), (places - first[text[places]]).tolist(), strict=True)
+                around = places[:, None] + np.arange(width + NEAR)
+                near = np.where(around < first[text[places] + 1][:, None], words[np.minimum(around, len(words) - 1)], U64(0)).view(np.int64)
+                found += zip(text[places].tolist(), runs[places].view(np.int64).tolist(), (places - first[text[places]]).tolist(), near.tolist(), strict=True)
             own: list[list] = [[] for _ in range(len(first) - 1)]
-            for number, gram, place in found:
-                own[number].append({"gram": gram, "place": place})
+            for number, gram, place, near in found:
+                own[number].append({"gram": gram, "place": place, "words": near})
             counts += np.diff(first).tolist()
             hits += own
-        kind = pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int64())]))
+        kind = pa.list_(pa.struct([("gram", pa.int64()), ("place", pa.int64()), ("words", pa.list_(pa.int64()))]))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(hits, kind)],
                                          names=["doc_id", "text_key", "n_words", "hits"])
 
 
+def words_found(template: np.ndarray, text: np.ndarray) -> float:
+    """One less the share of ``template``'s words to change, drop or add until it stands in ``text``."""
+    at = np.arange(len(text) + 1)
+    edits = np.zeros(len(text) + 1, np.int64)
+    for word in template:
+        changed = edits + 1
+        changed[1:] = np.minimum(changed[1:], edits[:-1] + (text != word))
+        edits = np.minimum.accumulate(changed - at) + at
+    return (len(template) - int(edits.min())) / len(template)
+
+
+def checked_spans(batches: Iterator[pa.RecordBatch], templates: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Spans with a share no larger than that of the template's words found there."""
+    for batch in batches:
+        shares = []
+        for template, share, hits in zip(*(batch.column(name).to_pylist() for name in ("template", "share", "hits")), strict=True):
+            if hits:
+                start = min(hit["place"] for hit in hits)
+                text = np.zeros(max(hit["place"] + len(hit["words"]) for hit in hits) - start, np.int64)
+                for hit in hits:
+                    text[hit["place"] - start:][:len(hit["words"])] = hit["words"]
+                share = min(share, words_found(templates[template], text))
+            shares.append(share)
+        rest = batch.drop_columns(["share", "hits"])
+        yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(shares, pa.float64())], names=[*rest.schema.names, "share"])
+
+
 def scan_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, notices: Mapping[str, str] = NOTICES) -> DataFrame:
     """Licences that texts name or quote: one row per row of ``docs``.
 
@@ -90,19 +120,25 @@ def scan_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, notices: Ma
     rows = template_rows(names, notices)
     known = {width: np.unique(np.array([r[0] for r in rows if r[1] == width], np.int64).view(U64)) for width in {r[1] for r in rows}}
     templates = spark.createDataFrame(rows, "gram long, width int, template int, label string, base boolean, size int, at int")
+    hasher = WordHasher(plain_words())
+    wordings = [hasher.hash(data, at)[0].view(np.int64) for text in [*names, *notices] for _, _, data, at in slices(pa.array([text]))]
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), F.col("text").cast("string").alias("text"))
     texts = docs.mapInArrow(lambda batches: word_runs(batches, known),
-                            "doc_id long, text_key long, n_words long, hits array<struct<gram: long, place: long>>").checkpoint()
+                            "doc_id long, text_key long, n_words long, hits array<struct<gram: long, place: long, words: array<long>>>").checkpoint()
 
     # equal texts have equal hits, so one of them votes for all
     hits = texts.where("size(hits) > 0").groupBy("text_key").agg(F.first("hits").alias("hits")).select("text_key", F.explode("hits").alias("hit"))
     votes = hits.join(F.broadcast(templates), F.col("hit.gram") == F.col("gram"))  # a few hundred rows of templates
-    diagonals = votes.groupBy("text_key", "template", "label", "base", "size", (F.col("hit.place") - F.col("at")).alias("start")).agg(F.count("*").alias("votes"))
+    diagonals = votes.groupBy("text_key", "template", "label", "base", "size", (F.col("hit.place") - F.col("at")).alias("start")).agg(
+        F.collect_set("at").alias("places"), F.collect_list(F.when(~F.col("base"), F.struct("hit.place", "hit.words"))).alias("hits"))
     order = Window.partitionBy("text_key", "template").orderBy("start")
     apart = F.when(F.col("base"), 0).otherwise(NEAR)
     new = F.coalesce((F.col("start") - F.lag("start").over(order) > apart).cast("int"), F.lit(1))
     spans = diagonals.withColumn("new", new).withColumn("span", F.sum("new").over(order)).groupBy("text_key", "template", "label", "base", "size", "span").agg(
-        F.min("start").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.first("size")).alias("share"))
+        F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_places"), F.flatten(F.collect_list("hits")).alias("hits"))
+    share = F.col("n_places") / F.col("size")
+    spans = spans.select("text_key", "template", "label", "base", "start", share.alias("share"), F.when(share >= COVERED, F.col("hits")).alias("hits")).mapInArrow(
+        lambda batches: checked_spans(batches, wordings), "text_key long, template int, label string, base boolean, start long, share double")
     whole = F.col("share") >= F.when(F.col("base"), 1.0).otherwise(COVERED)
     place = F.when(whole & F.col("base"), F.col("start"))
     joined = lambda test: F.array_join(F.array_sort(F.collect_set(F.when(test, F.col("label")))), ",")

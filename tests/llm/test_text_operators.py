@@ -107,6 +107,13 @@ def test_licenses(spark):
     assert got[4]["n_words"] == 0 and got[4]["score"] == 0 and got[5]["labels"] == ""
 
 
+def test_licence_labels_need_the_deciding_word(spark):
+    rows = ["CC BY, CC BY-SA", "public license, public license", "by nc, cc by", "CC BY, CC BY-NC", "Mozilla Public License"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == {0: "cc-by-sa", 1: "", 2: "", 3: "cc-by-nc", 4: "mpl"}
+    assert {r["doc_id"]: r["score"] for r in found}[1] < 0.8
+
+
 def test_packing_restores_all_tokens(docs, texts):
     import numpy as np
     import tokenizers

@@ -93,6 +93,18 @@ def test_shared_passages(docs, texts):
     assert all(r["last_word"] - r["first_word"] >= 49 and r["other_id"] != r["doc_id"] for r in found)
 
 
+def test_passages_beside_partial_quotes(spark):
+    """Two texts share 50 words each time, and a third one quotes 40 of them: too few for a passage of its own."""
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 300, 3):
+        passage = words(50)
+        rows += [(i + k, " ".join(words(30) + part + words(30))) for k, part in enumerate((passage, passage, passage[5:45]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {pair for i in range(0, 300, 3) for pair in ((i, i + 1), (i + 1, i))}
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (7, 7), (60, 61)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(40, 40), (50, 40), (60, 60), (61, 60)}

@@ -55,13 +55,14 @@ def leaf_of(x: np.ndarray, tree: dict) -> np.ndarray:
     return found
 
 
-def best_leaves(query: np.ndarray, tree: dict, visits: int) -> list[int]:
-    """The first ``visits`` leaves that a best-bin-first walk reaches."""
-    queue, found, turn = [(0.0, 0, tree["root"])], [], 0
-    while queue and len(found) < visits:
+def best_leaves(query: np.ndarray, tree: dict, visits: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+    """The first ``visits`` leaves that a best-bin-first walk reaches, and more until they hold ``least`` vectors by ``sizes``."""
+    queue, found, turn, held = [(0.0, 0, tree["root"])], [], 0, 0
+    while queue and (len(found) < visits or held < least):
         _, _, node = heapq.heappop(queue)
         if isinstance(node, int):
             found.append(node)
+            held += 0 if sizes is None else int(sizes[node])
             continue
         for far, child in zip(((node["centres"] - query) ** 2).sum(1).tolist(), node["children"], strict=True):
             turn += 1
@@ -124,12 +125,16 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, recall:
 
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [best_leaves(q, tree, visits) for q in matrix(batch.column("embedding"), dims)]
+            leaves = [best_leaves(q, tree, visits, sizes, k + 1) for q in matrix(batch.column("embedding"), dims)]
             rows = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, pa.array([y for x in leaves for y in x], pa.int32())], names=["vec_id", "embedding", "leaf"])
 
     kinds = "vec_id long, embedding array<double>, leaf int"
-    both = meet(asked.mapInArrow(visited, kinds), data.mapInArrow(stored, kinds), ["leaf"], block)
+    placed = data.mapInArrow(stored, kinds)
+    counts = placed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("n")).toPandas()  # one row per leaf
+    sizes = np.zeros(tree["leaves"], np.int64)
+    sizes[counts["leaf"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    both = meet(asked.mapInArrow(visited, kinds), placed, ["leaf"], block)
     found = both.mapInArrow(lambda batches: nearest_in_parts(batches, dims, k), "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -74,6 +74,14 @@ def test_nearest_among_many_equal_vectors(spark):
     assert got[0] == [3, 6, 9, 12, 15] and got[300] == [0, 3, 6, 9, 12] and len(got[301]) == 5
 
 
+def test_a_small_group_finds_neighbours_beyond_it(spark):
+    x = np.random.default_rng(6).normal(size=(600, 4))
+    x[:3] += 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table.where("vec_id < 3"), table, k=10, recall=0.1, per_leaf=20).collect()
+    assert [sum(r["query_id"] == q for r in found) for q in range(3)] == [10] * 3
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert vector_search.nearest_vectors(table, table).count() == 0

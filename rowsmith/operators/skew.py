@@ -24,7 +24,11 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int = 10_000, max_hot: int
     ``max_hot`` most frequent keys count, which bounds the list for the driver
     and every task; each key beyond them holds less than 1/``max_hot`` of the rows.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    return hot_counts(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n")), rows_per_task, max_hot)
+
+
+def hot_counts(counts: DataFrame, rows_per_task: int = 10_000, max_hot: int = 1000) -> dict[int, list]:
+    """``hot_keys`` from known counts: a frame of key and n, its rows."""
     hot: dict[int, list] = {}
     for row in counts.where(F.col("n") > rows_per_task).orderBy(F.desc("n")).limit(max_hot).collect():
         hot.setdefault(1 << ((row["n"] - 1) // rows_per_task).bit_length(), []).append(row["key"])

@@ -5,6 +5,7 @@ import pytest
 from comparing import assert_same_bag
 from rowsmith.operators.retail import RETAIL_HEADER, parse_records
 from rowsmith.plans import retail
+from rowsmith.sources import targets
 
 GOOD = 'RS-1,2026-03-01,ST-0007,"Mug, 2-pack, 12"" size",Home,3,12.50,37.50,C1,Ann,West'
 
@@ -107,8 +108,8 @@ def test_refresh_twice_equals_once(spark, small, tmp_path):
     stage = spark.read.parquet(f"{small}/retail_stage.parquet")
     run = str(tmp_path / "run")
     first, target = retail.refresh(spark, stage, run)
-    once = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
+    once = sorted(map(tuple, targets.read_target(spark, target).collect()), key=repr)
     second, _ = retail.refresh(spark, stage, run)
-    twice = sorted(map(tuple, spark.read.parquet(target).collect()), key=repr)
+    twice = sorted(map(tuple, targets.read_target(spark, target).collect()), key=repr)
     assert once == twice and second.rows_after == first.rows_after == first.rows_loaded
     assert first.rows_read == first.rows_loaded + first.rows_rejected

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.session import checkpoint
+
 
 def hot_keys(df: DataFrame, key: str, rows_per_task: int = 10_000, max_hot: int = 1000) -> dict[int, list]:
     """The keys with more than ``rows_per_task`` rows, by the number of buckets their rows are split into.
@@ -79,7 +81,7 @@ def dense_index_with_count(df: DataFrame, order_cols: list, name: str = "idx",
     ordered = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id())
     if split_ties:
         ordered = ordered.drop("_tie")
-    ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33)).checkpoint(eager=True)
+    ordered = checkpoint(ordered.withColumn("_part", F.shiftright(F.col("_mid"), 33)))
     counts = sorted((r["_part"], r["_cnt"]) for r in
                     ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")).collect())
     offsets, total = [], 0

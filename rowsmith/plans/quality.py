@@ -9,7 +9,7 @@ from rowsmith.operators import quality as Q
 from rowsmith.operators.reports import (column_profile, money_quantiles, orphan_keys, repeated_rows,
                                         top_values_by_column, union_all)
 from rowsmith.plans.customer import customer_summary
-from rowsmith.session import run_folder
+from rowsmith.session import checkpoint, run_folder
 from rowsmith.sources import targets
 from rowsmith.sources.tables import CUSTOMER_SOURCE_TABLES, DOMAIN_TABLES, read_table
 
@@ -73,7 +73,7 @@ def gated_load(spark: SparkSession, source_root: str, rules=None, checked=None,
     checked = checked or CHECKED_COLUMNS
     rules_df = Q.rules_frame(spark, rules or DEFAULT_RULES)
     metrics = union_all([Q.score(read_table(spark, source_root, t), t, cols) for t, cols in checked.items()])
-    evaluated = Q.evaluate_rules(rules_df, metrics).checkpoint(eager=True)
+    evaluated = checkpoint(Q.evaluate_rules(rules_df, metrics))
     target = target or f"{run_folder(spark, 'gated_load')}/target/customers"
     Q.guarded(evaluated, lambda: targets.append(read_table(spark, source_root, "customers"), target))
     return evaluated
@@ -92,9 +92,9 @@ def gate_named_assets(spark: SparkSession, source_root: str, assets=None, rules=
     scores = union_all([Q.score(read_table(spark, source_root, table), table) for table in assets])
     guards = spark.createDataFrame([(number, write) for number, write, *_ in rules], "rule_id int, guarded_write string")
     all_met = F.bool_and("condition_met").over(Window.partitionBy("guarded_write"))
-    evaluated = Q.evaluate_rules(found, scores).join(guards, "rule_id").select(
+    evaluated = checkpoint(Q.evaluate_rules(found, scores).join(guards, "rule_id").select(
         "rule_id", "guarded_write", F.col("asset").alias("table_name"), "condition", "threshold", "metric", "condition_met",
-        all_met.alias("write_runs")).checkpoint(eager=True)
+        all_met.alias("write_runs")))
     if writes is None:
         run = run_folder(spark, "gate_named_assets")
         writes = {"summary": lambda: targets.replace(customer_summary(spark, source_root), f"{run}/target/summary"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: AQE for runtime re-planning and skew splits,
 #: UTC so dates and timestamps never shift, and no web UI.
@@ -64,5 +64,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the work root, so that plans stay short and lost executors cost no recomputation."""
+    work_root(df.sparkSession)  # names the folder where the session has none yet
+    return df.checkpoint(eager=True)
+
+
 def new_run_id() -> str:
     return uuid.uuid4().hex

@@ -24,7 +24,8 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
     """Text form of a value with nulls kept null.
 
     Dates are yyyy-MM-dd, timestamps yyyy-MM-dd HH:mm:ss, integers and
-    decimals plain digits; floats too, unless ten decimals can't hold them.  Other text is unchanged.
+    decimals plain digits.  Floats have the fewest digits that tell them apart, as in 12.5 or 3.0, without an
+    exponent unless they are too large or small for 38 digits; NaN is null.  Other text is unchanged.
     """
     if isinstance(data_type, T.StringType):
         return c
@@ -33,9 +34,10 @@ def as_text(c: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
         return F.substring(c.cast("string"), 1, 19)  # no pass through the session time zone
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        plain = c.try_cast("decimal(38,10)")
-        exact = plain.cast("double") == c.cast("double")
-        return F.when(~F.isnan(c), F.when(exact, plain.cast("string")).otherwise(c.cast("string")))
+        shortest = c.cast("string")
+        plain = F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0*$", "$1")
+        whole = shortest.try_cast("decimal(38,18)").cast(data_type) == c
+        return F.when(~F.isnan(c), F.when(shortest.contains("E") & whole, plain).otherwise(shortest))
     return c.cast("string")
 
 

@@ -70,8 +70,8 @@ def run_extract(spark: SparkSession, source_root: str, spec: ExtractSpec) -> Dat
 def validate_extract(df: DataFrame, spec: ExtractSpec) -> DataFrame:
     """Prove the extract compiles against its sources and fits the declared column count.
 
-    Analysis resolves every table, column and type, which is what a probe
-    query checks; no rows are fetched, so the join is not run twice.
+    Analysis resolves every table, column and type; ``check_runs`` also finds
+    what fails only when rows are made.
     """
     fields = df.schema.fields
     if len(fields) != len(spec.columns):
@@ -79,6 +79,12 @@ def validate_extract(df: DataFrame, spec: ExtractSpec) -> DataFrame:
     return df
 
 
+def check_runs(df: DataFrame) -> DataFrame:
+    """Fetch one row of an extract, so that one that can't run fails before anything is written."""
+    preview_rows(df, 1).collect()
+    return df
+
+
 def preview_rows(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows (by ``order_by`` when given) with their column names."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -7,13 +7,13 @@ return the rows that run appended to its target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators import load as L
-from rowsmith.operators.extracts import preview_rows, resolve_extract, run_extract, validate_extract
+from rowsmith.operators.extracts import check_runs, resolve_extract, run_extract, validate_extract
 from rowsmith.operators.reports import dropout_counts, unpaid
-from rowsmith.session import new_run_id, run_folder
+from rowsmith.session import run_folder
 from rowsmith.sources import csv_stage, targets
 from rowsmith.sources.tables import read_table
 
@@ -21,19 +21,18 @@ from rowsmith.sources.tables import read_table
 def staged_load(spark: SparkSession, source_root: str, name: str, run: str | None = None):
     """Extract ``name``, stage it as gzip CSV, strictly append it; return (audit, target path)."""
     spec = resolve_extract(name, "staged")
-    extract = validate_extract(run_extract(spark, source_root, spec), spec)
+    extract = check_runs(validate_extract(run_extract(spark, source_root, spec), spec))
     run = run or run_folder(spark, f"load_{name}")
-    folder = L.stage_extract(extract, f"{run}/stage", new_run_id(), name)
-    staged = L.read_staged(spark, folder, list(spec.columns))
+    folder, extracted, staged = L.stage_and_count(extract, f"{run}/stage", name, spec.schema)
     target = f"{run}/target/{name}"
-    audit = L.strict_append(spark, staged, list(spec.columns), target).publish(spark, f"{run}/audit/{name}")
-    return audit, target
+    audit = L.strict_append(spark, L.read_staged(spark, folder, list(spec.columns)), list(spec.columns), target, extracted, staged)
+    return audit.publish(spark, f"{run}/audit/{name}"), target
 
 
 def direct_load(spark: SparkSession, source_root: str, name: str, run: str | None = None):
     """Extract ``name`` and append it straight into its target; return (audit, target path)."""
     spec = resolve_extract(name, "direct")
-    extract = validate_extract(run_extract(spark, source_root, spec), spec)
+    extract = check_runs(validate_extract(run_extract(spark, source_root, spec), spec))
     run = run or run_folder(spark, f"append_{name}")
     target = f"{run}/target/{name}"
     audit = L.direct_append(spark, extract, list(spec.columns), target).publish(spark, f"{run}/audit/{name}")
@@ -105,14 +104,11 @@ def reconciled_load(spark: SparkSession, source_root: str, name: str) -> tuple:
     """
     spec = resolve_extract(name, "staged")
     try:
-        rows = validate_extract(run_extract(spark, source_root, spec), spec)
-        preview_rows(rows, 1).collect()
+        rows = check_runs(validate_extract(run_extract(spark, source_root, spec), spec))
     except Exception:  # a missing table or column, or a failing expression
         return name, None, None, None, "failed"
-    run, written = run_folder(spark, f"reconcile_{name}"), Observation(name)
-    folder = L.stage_extract(rows, f"{run}/stage", new_run_id(), name, written)
-    extracted = written.get.get("n", 0)
-    staged = csv_stage.staged_record_counts(spark, folder, spec.schema).agg(F.sum("records")).first()[0] or 0
+    run = run_folder(spark, f"reconcile_{name}")
+    folder, extracted, staged = L.stage_and_count(rows, f"{run}/stage", name, spec.schema)
     loaded = 0
     if staged == extracted:
         try:

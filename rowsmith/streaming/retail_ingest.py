@@ -13,6 +13,11 @@ they run.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +43,40 @@ def staged_file_stream(spark: SparkSession, stage_dir: str, pattern: str = "*.gz
                        max_files_per_trigger: int | None = MOST_FILES) -> DataFrame:
     """Staged CSV files as a stream of their lines: (stage_file, staged_at, line_no, record).
 
-    Each file is read whole (gzip is decompressed on read) and split into
-    lines, so every micro-batch holds complete files and line numbers are
-    exact.  A staged file is a bounded batch of records, so one file per row
-    stays small.  ``staged_at`` is the file's modification time.
+    Lines are read and numbered one after another while the file is being
+    decompressed, so a task holds a batch of lines whatever the file's size.
+    ``staged_at`` is the file's modification time.  Only compressed files have
+    exact line numbers, since Spark splits others over tasks; a split file is an
+    error.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", pattern))
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(stage_dir).select(
+    lines = reader.load(stage_dir).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_name").alias("stage_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("staged_at"),
-        F.col("value"))
-    lines = files.select("stage_file", "staged_at",
-                         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("pos", "record"))
-    return lines.select("stage_file", "staged_at", (F.col("pos") + 1).cast("int").alias("line_no"), "record")
+        F.regexp_replace("value", r"\r\z", "").alias("record"))
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each line with its number; a task reads its files one after another, each in order."""
+        path, lines_before = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if pc.max(batch.column("block_start")).as_py():
+                raise ValueError(f"can't number the lines of a split file: {batch.column('path')[0]}")
+            paths = batch.column("path")
+            starts = np.flatnonzero(pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)) + 1
+            starts = np.concatenate([[0], starts])
+            numbers = np.arange(1, len(paths) + 1) - np.repeat(starts, np.diff(np.append(starts, len(paths))))
+            if paths[0].as_py() == path:
+                numbers[:starts[1] if len(starts) > 1 else None] += lines_before
+            path, lines_before = paths[-1].as_py(), int(numbers[-1])
+            yield pa.RecordBatch.from_arrays([batch.column("stage_file"), batch.column("staged_at"), pa.array(numbers, pa.int32()), batch.column("record")],
+                                             names=["stage_file", "staged_at", "line_no", "record"])
+
+    return lines.mapInArrow(numbered, STAGE_LINE_SCHEMA)
 
 
 def ingest_staged_files(spark: SparkSession, stage_dir: str, target: str, checkpoint: str,

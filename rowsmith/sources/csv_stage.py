@@ -46,7 +46,10 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, mode: st
     An empty frame still leaves one header-only file, so an empty extract
     stages a valid file and the load goes on.
     """
-    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    # Decimals with many places would be written with an exponent when small.
+    plain = [F.col(f"`{f.name}`").cast("string").alias(f.name) if isinstance(f.dataType, T.DecimalType) and f.dataType.scale > 6
+             else F.col(f"`{f.name}`") for f in df.schema.fields]
+    writer = df.select(*plain).write.mode(mode).options(**WRITE_OPTIONS)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -62,9 +65,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, mode: s
     return spark.read.schema(schema).options(**READ_OPTIONS).option("mode", mode).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read headered CSV and infer types (leading zeros are lost; prefer a schema)."""
-    return spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path)
+def read_untyped(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered CSV that comes without a schema: all columns as text, named by the header."""
+    return spark.read.options(**READ_OPTIONS).csv(path)
 
 
 def stage_put(df: DataFrame, stage_root: str, run_id: str, name: str) -> str:

@@ -222,6 +222,18 @@ def link_stats(parents: DataFrame, parent_key: str, children: DataFrame, child_r
             "repeat_share": (rows - distinct_rows) / rows if rows else 0.0}
 
 
+def numbered_children(parents: DataFrame, block: int = 1000) -> DataFrame:
+    """(_parent, _ord): ``fan_out`` rows per parent, numbered from 1.
+
+    Counts become rows in two steps: blocks of numbers first, which are dealt over all tasks, and then the
+    numbers of each block, so no task makes all children of a parent that has very many.
+    """
+    first = F.col("_block") * block
+    blocks = parents.where("fan_out > 0").withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("fan_out") - 1) / block))))
+    return blocks.repartition("_parent", "_block").select(
+        "_parent", F.explode(F.sequence(first + 1, F.least(first + block, F.col("fan_out")))).alias("_ord"))
+
+
 def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str, source_parents: DataFrame,
                   source_children: DataFrame, child_key: str, child_ref: str, scale: float, seed: int,
                   table: str, stats: dict | None = None) -> DataFrame:
@@ -240,10 +252,8 @@ def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str,
         raise NoParentsError(f"{table}: no parent keys to learn fan-out from")
     drawn = (new_parents.select(F.col(parent_key).alias("_parent"))
              .withColumn("_fidx", draw_index(seed, table, "fan_out", F.col("_parent"), n_fan))
-             .join(fan, "_fidx")
-             # sequence(1, 0) would count down, so a parent without children gets an empty list.
-             .select("_parent", F.explode(F.when(F.col("fan_out") > 0, F.sequence(F.lit(1), F.col("fan_out")))
-                                          .otherwise(F.array().cast("array<int>"))).alias("_ord"))
+             .join(fan, "_fidx"))
+    drawn = (numbered_children(drawn)
              .select(F.col("_parent").alias(child_ref),
                      F.concat_ws(":", F.col("_parent"), F.col("_ord").cast("string")).alias("_rid")))
     n_orphans, n_nulls = int(round(stats["orphans"] * scale)), int(round(stats["nulls"] * scale))

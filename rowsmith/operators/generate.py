@@ -162,22 +162,18 @@ def resample_columns(ids: DataFrame, source: DataFrame, columns: list[str], seed
     """Add ``columns`` to ``ids`` (which has an ``id`` column), each copied from an independently drawn source row.
 
     Each column keeps the source's distribution, nulls and odd values
-    included.  The source is numbered once by a distributed sort.  The drawn
-    row numbers of all columns are stacked, joined to the source once, and
-    grouped back into rows, so the number of shuffles doesn't depend on the
-    number of columns.  ``id`` must be unique.
+    included.  The source is numbered once by a distributed sort.  Each column
+    joins only its own values by a drawn row number, so no row carries columns it
+    doesn't keep, and a source under the broadcast threshold costs no shuffle.
     """
     indexed, size = dense_index_with_count(source.select(*columns),
                                            [F.col(f"`{c}`").asc_nulls_first() for c in columns], "_ridx",
                                            split_ties=True)
     if size == 0:
         raise NoParentsError(f"{table} has no rows to learn from")
-    draws = F.array(*[F.struct(F.lit(j).alias("column"), draw_index(seed, table, c, F.col("id"), size).alias("row"))
-                      for j, c in enumerate(columns)])
-    stacked = ids.withColumn("_draw", F.explode(draws)).select(
-        *ids.columns, F.col("_draw.column").alias("_column"), F.col("_draw.row").alias("_ridx"))
-    return stacked.join(indexed, "_ridx").groupBy(*ids.columns).agg(
-        *[F.first(F.when(F.col("_column") == j, F.col(f"`{c}`")), ignorenulls=True).alias(c) for j, c in enumerate(columns)])
+    for c in columns:
+        ids = ids.withColumn("_ridx", draw_index(seed, table, c, F.col("id"), size)).join(indexed.select("_ridx", f"`{c}`"), "_ridx").drop("_ridx")
+    return ids
 
 
 def resample_like(spark: SparkSession, source: DataFrame, n: int, seed: int, key: str, table: str) -> DataFrame:

@@ -32,13 +32,15 @@ def blank_to_null(df: DataFrame) -> DataFrame:
 
 
 def value_kind(value: Column) -> Column:
-    """The narrowest kind that writes ``value`` back unchanged; null for null."""
-    def same(kind: str) -> Column:
-        return F.coalesce(value.try_cast(kind).cast("string") == value, F.lit(False))
+    """The narrowest kind that writes ``value`` back unchanged; null for null.
 
-    number = value.rlike(r"^-?(0|[1-9][0-9]*)\.[0-9]+\z") & ~value.rlike(r"^-0\.0+\z")
-    return (F.when(value.isNull(), None).when(same("int"), INT).when(same("bigint"), BIGINT).when(number, DECIMAL)
-            .when((F.length(value) == 10) & same("date"), DATE).otherwise(TEXT))
+    Patterns decide the form, so only texts that can be numbers or dates are cast: a failing cast is far slower.
+    """
+    number = value.try_cast("bigint")
+    return (F.when(value.isNull(), None)
+            .when(value.rlike(r"^(0|-?[1-9][0-9]{0,18})\z"), F.when(number == number.try_cast("int"), INT).when(number.isNotNull(), BIGINT).otherwise(TEXT))
+            .when(value.rlike(r"^-?(0|[1-9][0-9]*)\.[0-9]+\z") & ~value.rlike(r"^-0\.0+\z"), DECIMAL)
+            .when(value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull(), DATE).otherwise(TEXT))
 
 
 def merged_type(kinds: int | None, fewest_decimals: int | None, most_decimals: int | None, most_whole: int | None) -> str:
@@ -58,7 +60,8 @@ def infer_columns(text: DataFrame) -> list[InferredColumn]:
     """
     values = text.select(F.posexplode(F.array(*[F.nullif(F.col(f"`{name}`"), F.lit("")) for name in text.columns])).alias("place", "value"))
     kind = F.col("kind")
-    facts = values.select("place", "value", value_kind(F.col("value")).alias("kind"))
+    # As a generated row the kind is found once; the aggregate doesn't repeat it for each of its functions.
+    facts = values.select("place", "value", F.explode(F.array(value_kind(F.col("value")))).alias("kind"))
     decimals = F.when(kind == DECIMAL, F.length(F.substring_index("value", ".", -1)))
     whole = F.when(kind == DECIMAL, F.length(F.ltrim(F.substring_index("value", ".", 1), F.lit("-"))))
     found = facts.groupBy("place").agg(F.count("*"), F.count("value"), F.bit_or("kind"), F.min(decimals), F.max(decimals), F.max(whole))

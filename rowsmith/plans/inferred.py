@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsmith.operators import load as L
@@ -27,9 +29,13 @@ def load_untyped(spark: SparkSession, folder: str, target: str) -> list[Inferred
 
 def load_csv_inferred(spark: SparkSession, source_root: str) -> DataFrame:
     """Each column's type, rows and filled values after loading every untyped table from its staged CSV files."""
-    run, found = run_folder(spark, "load_inferred"), []
-    for table in UNTYPED_TABLES:
+    run = run_folder(spark, "load_inferred")
+
+    def load(table: str) -> list[tuple]:
         folder = L.stage_extract(blank_to_null(read_table(spark, source_root, table)), f"{run}/stage", new_run_id(), table)
         columns = load_untyped(spark, folder, f"{run}/target/{table}")
-        found += [(table, c.name, place, c.data_type, c.rows, c.filled) for place, c in enumerate(columns, 1)]
+        return [(table, c.name, place, c.data_type, c.rows, c.filled) for place, c in enumerate(columns, 1)]
+
+    with ThreadPoolExecutor(4) as loads:  # side by side, since a small table leaves most cores idle
+        found = [row for rows in loads.map(load, UNTYPED_TABLES) for row in rows]
     return spark.createDataFrame(found, "table_name string, column_name string, position int, data_type string, rows bigint, filled bigint")

@@ -34,8 +34,10 @@ NOTICES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
 }
-#: Notices match with this share of their word runs, on diagonals at most NEAR apart.
-COVERED, NEAR = 0.8, 3
+#: A notice's words are compared where this share of its runs lies on diagonals at most NEAR apart.
+COMPARED, NEAR = 0.3, 3
+#: A notice matches with this share of its words.
+COVERED = 0.8
 
 
 def template_rows(names: Mapping[str, str], notices: Mapping[str, str]) -> list[tuple]:
@@ -92,7 +94,7 @@ def words_found(template: np.ndarray, text: np.ndarray) -> float:
 
 
 def checked_spans(batches: Iterator[pa.RecordBatch], templates: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Spans with a share no larger than that of the template's words found there."""
+    """Spans with hits get the share of the template's words found there; one changed word spoils several runs, but is one word."""
     for batch in batches:
         shares = []
         for template, share, hits in zip(*(batch.column(name).to_pylist() for name in ("template", "share", "hits")), strict=True):
@@ -101,7 +103,7 @@ def checked_spans(batches: Iterator[pa.RecordBatch], templates: list[np.ndarray]
                 text = np.zeros(max(hit["place"] + len(hit["words"]) for hit in hits) - start, np.int64)
                 for hit in hits:
                     text[hit["place"] - start:][:len(hit["words"])] = hit["words"]
-                share = min(share, words_found(templates[template], text))
+                share = words_found(templates[template], text)
             shares.append(share)
         rest = batch.drop_columns(["share", "hits"])
         yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(shares, pa.float64())], names=[*rest.schema.names, "share"])
@@ -114,6 +116,9 @@ def scan_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, notices: Ma
     n_base (all places of ``names``), first_word and last_word (where the first and the last of them start, else
     null), base_labels (of ``names``) and labels (of notices as well), each sorted and joined by commas, and score:
     the largest share of a template that was found.  A null or empty text has no words and a score of 0.
+
+    Texts are read whole, however long; only their matching runs leave the task.  Equal texts are compared once, and
+    repeated rows each get their row.
     """
     spark = docs.sparkSession
     work_root(spark)
@@ -137,7 +142,7 @@ def scan_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, notices: Ma
     spans = diagonals.withColumn("new", new).withColumn("span", F.sum("new").over(order)).groupBy("text_key", "template", "label", "base", "size", "span").agg(
         F.min("start").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_places"), F.flatten(F.collect_list("hits")).alias("hits"))
     share = F.col("n_places") / F.col("size")
-    spans = spans.select("text_key", "template", "label", "base", "start", share.alias("share"), F.when(share >= COVERED, F.col("hits")).alias("hits")).mapInArrow(
+    spans = spans.select("text_key", "template", "label", "base", "start", share.alias("share"), F.when(share >= COMPARED, F.col("hits")).alias("hits")).mapInArrow(
         lambda batches: checked_spans(batches, wordings), "text_key long, template int, label string, base boolean, start long, share double")
     whole = F.col("share") >= F.when(F.col("base"), 1.0).otherwise(COVERED)
     place = F.when(whole & F.col("base"), F.col("start"))

@@ -6,6 +6,8 @@ distinct numbers and dates stay distinct.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from rowsmith.llm.feistel import permute
@@ -15,11 +17,14 @@ EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]
 SECRET = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_/+-]{8,}+"
 ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d)"
-PHONE = r"(?<![\d-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
+PHONE = (r"(?<![\d-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
+         r"|(?<!\d)\+[2-9]\d{0,2}(?:[ .-]\d{1,3}(?:[ .-]\d{2}){4}|(?:[ .-]?\(\d{1,4}\)|[ .-]\d{1,5})(?:[ .-]\d{3,8}){1,2})(?!\d)")
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])"
 DATE = r"(?<![\d./])[0-3]\d([./])[0-3]\d\1(?:19|20)\d\d(?![\d]|[./]\d)"
-CARD = r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])"
+#: 16 digits, 15 or 14, in the number ranges that card issuers have.
+CARD = (r"(?<!\d)(?:(?:4\d{3}|5[1-5]\d\d|2[2-7]\d\d|6\d{3}|35\d\d)(?:[ -]?\d{4}){3}"
+        r"|3[47]\d\d[ -]?\d{6}[ -]?\d{5}|3[068]\d\d[ -]?\d{6}[ -]?\d{4})(?!\d)")
 #: The order settles which kind a match is of; DATE's group is the first one.
 ANY = "|".join((DATE, EMAIL, SECRET, ACCESS_KEY, ADDRESS, ISO_DATE, SOCIAL, PHONE, CARD))
 
@@ -54,12 +59,22 @@ def fill_digits(shape: Column, digits: Column) -> Column:
 
 
 def card(value: Column, *key: Column) -> Column:
-    """The first digit and a right (or wrong) checksum stay; the digits between are permuted."""
+    """The first two digits stay, the others are permuted and get their check digit; null if the value's own is wrong."""
     digits = F.regexp_replace(value, r"\D", "")
-    n = F.length(digits)
-    body = F.concat(F.substring(digits, 1, 1), permuted_digits(F.substring(digits, F.lit(2), n - 2), *key, F.substring(digits, 1, 1)))
-    check = F.substring(digits, -1, 1).cast("int") + digit_sum(F.substring(digits, F.lit(1), n - 1)) - digit_sum(body)
-    return fill_digits(value, F.concat(body, F.pmod(check, F.lit(10)).cast("string")))
+    n, issuer = F.length(digits), F.substring(digits, 1, 2)
+    body = F.concat(issuer, permuted_digits(F.substring(digits, F.lit(3), n - 3), *key, issuer))
+    check = lambda x: F.pmod(-digit_sum(x), F.lit(10)).cast("string")
+    right = check(F.substring(digits, F.lit(1), n - 1)) == F.substring(digits, -1, 1)
+    return F.when(right, fill_digits(value, F.concat(body, check(body))))
+
+
+def social(value: Column, *key: Column) -> Column:
+    """Another number that can be given out; null if the value can't."""
+    given = lambda x: ~x.rlike("^(?:000|666|9)|^...00|0000$")
+    digits = F.regexp_replace(value, "-", "")
+    once = lambda x: permuted_digits(x, *key)
+    other = F.aggregate(F.sequence(F.lit(1), F.lit(40)), once(digits), lambda x, _: F.when(given(x), x).otherwise(once(x)))  # one in nine can't
+    return F.when(given(digits), fill_digits(value, other))
 
 
 def phone(value: Column, *key: Column) -> Column:
@@ -103,25 +118,37 @@ def pseudonym(value: Column, key: Column) -> Column:
         F.when(whole(ISO_DATE), date(value, "yyyy-MM-dd", key)),
         F.when(whole(r"\d\d/\d\d/\d{4}"), F.coalesce(date(value, "MM/dd/yyyy", key), date(value, "dd/MM/yyyy", key))),
         F.when(whole(r"\d\d\.\d\d\.\d{4}"), date(value, "dd.MM.yyyy", key)),
-        F.when(whole(SOCIAL), fill_digits(value, permuted_digits(F.regexp_replace(value, "-", ""), key))),
+        F.when(whole(SOCIAL), social(value, key)),
         F.when(whole(PHONE), phone(value, key)),
         F.when(whole(CARD), card(value, key)),
         value)
 
 
-def pseudonymise(docs: DataFrame, key: str = "change this key") -> DataFrame:
-    """All rows of ``docs`` with personal values in ``text`` replaced, and ``n_private``, how many were found (invalid dates included).
+def private_values(text: Column) -> Column:
+    """Everything in ``text`` that looks personal; null if nothing can be."""
+    return F.when(text.rlike(r"[0-9@]|(?i:password|passwd|secret|token|key)"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+
+
+def pseudonymous(text: Column, key: str) -> Column:
+    """``text`` with its personal values replaced under ``key``."""
+    new = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, F.lit(key)))
+    joined = F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    return F.when(F.size(private_values(text)) > 0, joined).otherwise(text)
+
+
+def pseudonymise(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """All rows of ``docs`` with personal values in ``text`` replaced, and ``n_private``, how many were found (invalid ones included).
+
+    Card, phone and social security numbers, IPv4 addresses and dates are permuted within their format under ``key``;
+    numbers that fail their check, such as order numbers, and impossible dates stay.  Mail names, passwords, tokens and
+    access keys get hashed letters of the same length.  Whoever has the key can undo the permutations, so by default
+    each call draws one and forgets it; pass a secret key to keep values linked from one call to the next.
 
-    Card and account numbers, phone and social security numbers, IPv4 addresses and valid dates are
-    permuted within their format under ``key``.  Mail names, passwords, tokens and access keys get
-    hashed letters of the same length.  Null and empty texts stay; an input column n_private is replaced.
+    Null and empty texts stay, long ones are read whole, and repeated rows stay equal.  An input column n_private is
+    replaced.
     """
-    found = F.when(F.col("text").rlike(r"[0-9@]|(?i:password|passwd|secret|token|key)"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    rows = docs.withColumn("n_private", F.coalesce(F.size(found), F.lit(0)))
-    rows = rows.withColumn("n_private", F.greatest("n_private", F.lit(0)))
-    new = F.transform(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), lambda value: pseudonym(value, F.lit(key)))
-    joined = F.array_join(F.zip_with(F.split("text", ANY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return rows.withColumn("text", F.when(F.col("n_private") > 0, joined).otherwise(F.col("text")))
+    rows = docs.withColumn("n_private", F.greatest(F.coalesce(F.size(private_values(F.col("text"))), F.lit(0)), F.lit(0)))
+    return rows.withColumn("text", pseudonymous(F.col("text"), key or secrets.token_hex(16)))
 
 
 def pseudonymised_documents(spark, folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rowsmith.llm.words import U64, WordHasher, slices, words_and_signs
-from rowsmith.session import work_root
 from rowsmith.sources.tables import read_table
 
 SLOTS, DIMS, AROUND = 1 << 15, 32, 2
@@ -36,7 +35,7 @@ def word_slots(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row: for each slot the sum of the index vectors around its words in this task's texts."""
+    """One row: the slots of this task's words, and for each the sum of the index vectors around its words."""
     index, total = index_vectors(), np.zeros((DIMS, SLOTS))
     for batch in batches:
         for slots, first in word_slots(batch.column("text")):
@@ -48,7 +47,35 @@ def context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near[:-step] += index[slots[step:]] * same
             for d in range(DIMS):
                 total[d] += np.bincount(slots, near[:, d], SLOTS)
-    yield pa.RecordBatch.from_arrays([pa.array([total.T.astype(np.float32).tobytes()])], names=["sums"])
+    yield sums_row(total.T)
+
+
+def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all rows of ``context_sums``."""
+    total = np.zeros((SLOTS, DIMS))
+    for batch in batches:
+        for slots, sums in zip(*batch.columns, strict=True):
+            total[np.frombuffer(slots.as_buffer(), np.int32)] += np.frombuffer(sums.as_buffer()).reshape(-1, DIMS)
+    yield sums_row(total)
+
+
+def sums_row(total: np.ndarray) -> pa.RecordBatch:
+    some = np.flatnonzero(total.any(1)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array([some.tobytes()]), pa.array([total[some].tobytes()])], names=["slots", "sums"])
+
+
+def word_vectors(docs: DataFrame) -> np.ndarray:
+    """A vector for every word slot, from the words around its words in all texts.
+
+    The sums are whole numbers, so they are the same however rows are dealt.
+    """
+    kinds = "slots binary, sums binary"
+    sums = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(context_sums, kinds)
+    sums = sums.repartition(32, F.monotonically_increasing_id()).mapInArrow(add_sums, kinds).repartition(1).mapInArrow(add_sums, kinds).toArrow()  # one row
+    total = np.zeros((SLOTS, DIMS))
+    total[np.frombuffer(sums["slots"][0].as_buffer(), np.int32)] = np.frombuffer(sums["sums"][0].as_buffer()).reshape(-1, DIMS)
+    vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6) + 0.5 * index_vectors()
+    return vectors.astype(np.float32)
 
 
 def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -107,41 +134,36 @@ def logits(x: np.ndarray, model: dict) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, most: int = 6000) -> dict | None:
     """A model of ``labels`` (doc_id, and quality of 0 or 1) over the texts of ``docs``.
 
-    Learns from at most ``most`` labelled documents, chosen by a hash of their id, whatever the size of
-    the tables; word vectors are learnt from the same texts.  Null labels and ids don't count; of several
-    labels for one id the largest holds.  Returns None if there is nothing to learn from.
+    Word vectors come from all of ``docs``.  The network learns from at most ``most`` labelled documents, chosen by a
+    hash of their id, whatever the size of the tables.  Null labels and ids don't count; of several labels for one id
+    the largest holds.  Texts are read whole, however long.  Returns None if there is nothing to learn from.
     """
-    spark = docs.sparkSession
-    work_root(spark)
     chosen = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", "text").repartition(8, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text")).checkpoint()
-    sums = sample.coalesce(8).mapInArrow(context_sums, "sums binary").toPandas()["sums"]  # 4 MB from each task
-    total = sum(np.frombuffer(x, np.float32).reshape(SLOTS, DIMS).astype(np.float64) for x in sums) + np.zeros((SLOTS, DIMS))
-    vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6) + 0.5 * index_vectors()
-    vectors = vectors.astype(np.float32)
+        "doc_id", "quality", "text").repartition(8, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    vectors = word_vectors(docs)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array([x.tobytes() for x in pooled(batch.column("text"), vectors)], pa.binary())],
                                              names=["quality", "x"])
 
-    rows = sample.select(F.col("quality").cast("double").alias("quality"), "text").mapInArrow(features, "quality double, x binary").toPandas()
-    if rows.empty:
+    rows = sample.select(F.col("quality").cast("double").alias("quality"), "text").mapInArrow(features, "quality double, x binary").toArrow()
+    if not rows.num_rows:
         return None
-    x = np.stack([np.frombuffer(v, np.float32) for v in rows["x"]])
-    return train(x.astype(np.float64), rows["quality"].to_numpy(np.float64)) | {"vectors": vectors}
+    x = np.stack([np.frombuffer(v.as_buffer(), np.float32) for v in rows["x"]])
+    return train(x.astype(np.float64), rows["quality"].to_numpy()) | {"vectors": vectors}
 
 
-def score_quality(docs: DataFrame, model: dict | None) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good (0.5 without a model).
+def score_quality(docs: DataFrame, model: dict | None, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the probability that a text is good (0.5 without a model).
 
-    Scores depend on the text alone; a null text counts as empty.  A column named score is replaced.
+    Scores depend on the text alone; a null text counts as empty.  An input column of that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(column)
     if model is None:
-        return docs.withColumn("score", F.lit(0.5))
+        return docs.withColumn(column, F.lit(0.5))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +171,9 @@ def score_quality(docs: DataFrame, model: dict | None) -> DataFrame:
         for batch in batches:
             x = pooled(batch.column("text"), own["vectors"])
             score = 1 / (1 + np.exp(-np.clip(logits(x, own), -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score.astype(np.float64))], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score.astype(np.float64))], names=[*batch.schema.names, column])
 
-    return docs.mapInArrow(scored, StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(scored, StructType([*docs.schema, StructField(column, DoubleType())]))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -160,9 +182,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents whose score reaches ``threshold``, with the columns they had (a column named score goes)."""
+    """The documents whose score reaches ``threshold``, with the columns they had."""
+    score = "score"
+    while score in docs.columns:
+        score += "_"
     model = learn_quality(docs, labels.where(~held_out(F.col("doc_id"))))
-    return score_quality(docs, model).where(F.col("score") >= threshold).drop("score")
+    return score_quality(docs, model, score).where(F.col(score) >= threshold).drop(score)
 
 
 def document_quality(spark, folder: str, threshold: float = 0.3) -> DataFrame:

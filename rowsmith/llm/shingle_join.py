@@ -363,9 +363,9 @@ def texts_by_hub(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFr
     requests = members.union(hubs).join(nodes, "node").select(F.xxhash64("hub", "k").alias("part"), "node", "first", "text_key").checkpoint()
     slot = F.pmod(F.conv(F.hex("text_key"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("long")
     words = requests.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas()  # FILTER_BITS / 64 rows at most
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()  # FILTER_BITS / 64 rows at most
     bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     shared = pairs.sparkSession.sparkContext.broadcast(bits.view(U64))
     needed = texts.mapInArrow(lambda batches: wanted_texts(batches, shared.value), "text_key long, text string")
     groups = requests.join(needed, "text_key").select("part", "first", "node", "text")
@@ -394,8 +394,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = summary.where("shingles is null").select("doc_id", "text_key", "n", "node")
     nodes = members.groupBy("node").agg(F.min("text_key").alias("text_key"))
     counted = summary.where("shingles is not null").select(F.explode(F.arrays_zip("shingles", "counts")).alias("x"))
-    top = counted.groupBy(F.col("x.shingles").alias("shingle")).agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    known, counts = top["shingle"].to_numpy(np.int64).view(U64), top["n"].to_numpy(np.int64)
+    top = counted.groupBy(F.col("x.shingles").alias("shingle")).agg(F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    known, counts = top["shingle"].to_numpy().view(U64), top["n"].to_numpy()
     order = np.argsort(known)
     table = spark.sparkContext.broadcast((known[order], np.minimum(15, np.log2(np.maximum(counts[order], 1)).astype(np.int64))))
 

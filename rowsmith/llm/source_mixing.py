@@ -32,7 +32,8 @@ def poisson(mean: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda total, part: total + count(part))
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, volume: float = 1.0, seed: int = 7) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, volume: float = 1.0, seed: int = 7,
+                numbered: bool = True) -> DataFrame:
     """Documents repeated at random so that each source's share of all text bytes meets its weight.
 
     ``weights`` names the sources' weights; sources it does not name are left out, and without it all
@@ -41,8 +42,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, vol
     a Poisson count of that mean, fixed by the seed, its id and its text.  Copies are dealt out in random
     order over all partitions.
 
-    Returns the input's columns and ``copy`` (from 1; an input column of that name is replaced).  A null
-    source is a source of its own.  Empty texts count one byte.  No documents give no rows.
+    Returns the input's columns and, if ``numbered``, ``copy`` (from 1; an input column of that name is replaced).
+    A null source is a source of its own.  Empty texts count one byte, long ones all of theirs.  Wholly repeated rows
+    are drawn alike.  No documents give no rows.
     """
     size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("double")
     totals = docs.groupBy(F.col("source").alias("mixed_source")).agg(F.sum(size).alias("size"))
@@ -56,13 +58,13 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, vol
     whole = F.broadcast(sums)  # one row
     rates = totals.join(whole, F.lit(True)).select("mixed_source", (
         volume * F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).alias("mixed_rate"))
-    rows = docs.drop("copy").select(F.struct("*").alias("row"))
+    rows = (docs.drop("copy") if numbered else docs).select(F.struct("*").alias("row"))
     rows = rows.join(rates, F.col("row.source").eqNullSafe(F.col("mixed_source")))
     name = (F.lit(seed), F.col("row.doc_id"), F.xxhash64("row.text"))
     copies = rows.withColumn("n", poisson(F.col("mixed_rate"), *name)).where("n > 0")
     copies = copies.select("row", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
     order = F.xxhash64(*name, F.col("copy"))
-    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", "copy")
+    return copies.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("row.*", *["copy"] * numbered)
 
 
 def evenly_mixed_documents(spark, folder: str) -> DataFrame:

@@ -81,5 +81,5 @@ def kmeans(x: np.ndarray, k: int, spherical: bool, rounds: int = 12, seed: int =
 
 def sample(rows: DataFrame, most: int, dims: int) -> np.ndarray:
     """At most ``most`` vectors, chosen by a hash of their id."""
-    found = rows.select("embedding", F.xxhash64("vec_id").alias("draw"), "vec_id").orderBy("draw", "vec_id").limit(most).select("embedding").toPandas()
-    return np.array(found["embedding"].tolist(), np.float64).reshape(-1, dims)
+    found = rows.select("embedding", F.xxhash64("vec_id").alias("draw"), "vec_id").orderBy("draw", "vec_id").limit(most).select("embedding").toArrow()
+    return matrix(found["embedding"], dims)

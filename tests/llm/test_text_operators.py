@@ -119,6 +119,18 @@ def test_licenses(spark):
     assert got[4]["n_words"] == 0 and got[4]["score"] == 0 and got[5]["labels"] == ""
 
 
+def test_notices_with_any_word_changed(spark):
+    """Each notice keeps its label when one of its words is another, as comparing all words at every place finds."""
+    rows, want = [], []
+    for notice, label in license_scan.NOTICES.items():
+        words = notice.split()
+        for i in range(len(words) if len(words) > 8 else 0):
+            rows.append("some text before " + " ".join(words[:i] + ["changed"] + words[i + 1:]) + " and after")
+            want.append(label)
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [label in r["labels"].split(",") for r, label in zip(found, want, strict=True)] == [True] * len(want)
+
+
 def test_licence_labels_need_the_deciding_word(spark):
     rows = ["CC BY, CC BY-SA", "public license, public license", "by nc, cc by", "CC BY, CC BY-NC", "Mozilla Public License"]
     found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
@@ -189,6 +201,27 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_only_valid_numbers_get_pseudonyms(spark):
+    """Made-up numbers; those of the first list can't be private."""
+    stay = ["order 1700000000000", "ISBN 9780306406157", "000-00-0000", "666-12-3456", "912-12-3456", "123-00-4567", "4111 1111 1111 1112", "2026-02-30"]
+    change = ["219-09-9999", "+44 20 7946 0958", "+33 1 23 45 67 89", "+49 30 1234567", "4111-1111-1111-1111", "378282246310005", "5555555555554444 27"]
+    rows = spark.createDataFrame(list(enumerate(stay + change)), "doc_id long, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymise(rows, "one key").orderBy("doc_id").collect()]
+    assert got[:len(stay)] == stay
+    assert all(a != b and re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in zip(got[len(stay):], change, strict=True))
+    assert got[-1].endswith(" 27") and got[-1].startswith("55") and got[len(stay) + 1].startswith("+44 ")
+    again = lambda key: [r["text"] for r in pseudonyms.pseudonymise(rows, key).orderBy("doc_id").collect()]
+    assert again("one key") == got and again("another") != got and again(None) != again(None)
+
+
+def test_social_numbers_are_permuted_among_valid_ones(spark):
+    numbers = spark.range(3000).select(F.concat(F.lpad((F.col("id") % 899 + 1).cast("string"), 3, "0"), F.lit("-12-"), F.lpad((F.col("id") + 1).cast("string"), 4, "0")).alias("text"))
+    numbers = numbers.where("text not like '666%'")
+    found = [r["text"] for r in pseudonyms.pseudonymise(numbers, "k").select("text").collect()]
+    assert len(set(found)) == len(found) == numbers.count()
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in found)
+
+
 def test_pseudonyms_are_a_permutation(spark):
     digits = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("d"))
     assert digits.select(pseudonyms.permuted_digits(F.col("d"), F.lit("k"))).distinct().count() == 1000

@@ -186,11 +186,12 @@ def relatives(batches: Iterator[pa.RecordBatch], kinds: int = 1) -> Iterator[pa.
             yield as_batch([tuple(np.unique(np.stack([hub[keep], node[keep], own[keep] % kinds]), axis=1))], ["hub", "node", "kind"])
 
 
-def sharing_sets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+def sharing_sets(batches: Iterator[pa.RecordBatch], limit: int, kinds: int = 1) -> Iterator[pa.RecordBatch]:
     """Pairs of sets that share a signature, from rows sorted by signature and node.
 
     Up to ``limit`` sets with one signature give each pair whose sizes allow a link (star = 0).  More than
     that give their first set with every other one (star = 1), so rows grow only with the signatures.
+    ``kind`` is the signature's remainder by ``kinds``.
     """
     held, is_star = [np.empty(0, np.int64)] * 3, False
     for batch in itertools.chain(batches, [None]):
@@ -213,15 +214,15 @@ def sharing_sets(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
         in_large = np.repeat(large, sizes)
         hub = np.repeat(node[starts], sizes)
         star = np.flatnonzero(in_large & (hub != node))
-        found = [(hub[star], node[star], np.ones(len(star), np.int64))]
+        found = [(hub[star], node[star], np.ones(len(star), np.int64), own[star] % kinds)]
         own, node, n, small = own[:end], node[:end], n[:end], ~in_large[:end]
         for step in range(1, min(limit, end)):
             same = small[step:] & (own[step:] == own[:-step])
             if not same.any():
                 break
             a = np.flatnonzero(same & (5 * np.minimum(n[step:], n[:-step]) >= 4 * np.maximum(n[step:], n[:-step])))
-            found.append((np.minimum(node[a], node[a + step]), np.maximum(node[a], node[a + step]), np.zeros(len(a), np.int64)))
-        yield as_batch([tuple(np.unique(np.concatenate([np.stack(x) for x in found], axis=1), axis=1))], ["hub", "node", "star"])
+            found.append((np.minimum(node[a], node[a + step]), np.maximum(node[a], node[a + step]), np.zeros(len(a), np.int64), own[a] % kinds))
+        yield as_batch([tuple(np.unique(np.concatenate([np.stack(x) for x in found], axis=1), axis=1))], ["hub", "node", "star", "kind"])
 
 
 def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -402,7 +403,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     found = texts.select("text").mapInArrow(lambda batches: signature_rows(batches, *table.value), "signature long, node long, n long")
     limit = PAIRED
     shared = found.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
-        lambda batches: sharing_sets(batches, limit), "hub long, node long, star long").distinct().checkpoint()
+        lambda batches: sharing_sets(batches, limit), "hub long, node long, star long, kind long").select("hub", "node", "star").distinct().checkpoint()
     sets = summary.where("shingles is null").groupBy("node").agg(F.first("n").alias("n"), F.first("outline").alias("outline"))
     families = components(family_links(shared, sets)).withColumnRenamed("root", "family")
     families = families.join(sets, "node").withColumn("root", F.col("node")).checkpoint()

@@ -105,6 +105,20 @@ def test_passages_beside_partial_quotes(spark):
     assert {(r["doc_id"], r["other_id"]) for r in found} == {pair for i in range(0, 300, 3) for pair in ((i, i + 1), (i + 1, i))}
 
 
+def test_near_passages_beside_partial_quotes(spark):
+    """As above, but the two texts share 52 words of which one was changed, so no stretch of 50 words is equal."""
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 900, 3):
+        passage = words(60)
+        changed = passage[:30] + words(1) + passage[31:]
+        rows += [(i + k, " ".join(words(30) + part + words(30))) for k, part in enumerate((passage, changed, passage[8:48]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(r["doc_id"], r["other_id"]) for r in found}
+    assert sum((i, i + 1) in pairs for i in range(0, 900, 3)) == 300
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (7, 7), (60, 61)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(40, 40), (50, 40), (60, 60), (61, 60)}

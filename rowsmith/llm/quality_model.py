@@ -29,7 +29,7 @@ def index_vectors() -> np.ndarray:
 def word_slots(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The slots of all words and signs, in runs of texts, and the number of each text's first one."""
     hasher = WordHasher(words_and_signs(), lower=False)
-    for _, _, data, at in slices(column):
+    for _, _, data, at in slices(column, 1 << 18):  # each word takes a few vectors
         words, first = hasher.hash(data, at)
         yield (words % U64(SLOTS)).astype(np.int64), first
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from rowsmith.llm.graph import components
 from rowsmith.llm.vectors import kmeans, matrix, meet, parts, sample, valid_vectors
+from rowsmith.session import work_root
 from rowsmith.sources.tables import read_table
 
 LEAST = 0.98
@@ -71,6 +72,7 @@ def vector_classes(vectors: DataFrame, least: float = LEAST, most: int = 20_000,
 
     Cells are fitted on at most ``most`` vectors; each has about ``per_cell`` rows, however many there are.
     """
+    work_root(vectors.sparkSession)  # sets the shared checkpoint folder
     rows, dims = valid_vectors(vectors.where("label is not null"), "label")
     spread = rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
     fitted = sample(spread, most, dims)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from rowsmith.llm.license_texts import TEXTS
 from rowsmith.llm.words import U64, WordHasher, plain_words, slices, window_hashes
 from rowsmith.session import work_root
 from rowsmith.sources.tables import read_table
@@ -24,7 +25,7 @@ NAMES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-#: Further names and the opening words of well-known notices.
+#: Further names, the opening words of well-known notices, and whole licence texts.
 NOTICES = {
     "cc by nc": "cc-by-nc",
     "cc by sa": "cc-by-sa",
@@ -33,6 +34,7 @@ NOTICES = {
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    **TEXTS,
 }
 #: A notice's words are compared where this share of its runs lies on diagonals at most NEAR apart.
 COMPARED, NEAR = 0.3, 3
@@ -133,7 +135,7 @@ def scan_licenses(docs: DataFrame, names: Mapping[str, str] = NAMES, notices: Ma
 
     # equal texts have equal hits, so one of them votes for all
     hits = texts.where("size(hits) > 0").groupBy("text_key").agg(F.first("hits").alias("hits")).select("text_key", F.explode("hits").alias("hit"))
-    votes = hits.join(F.broadcast(templates), F.col("hit.gram") == F.col("gram"))  # a few hundred rows of templates
+    votes = hits.join(F.broadcast(templates), F.col("hit.gram") == F.col("gram"))  # one row per word of the templates
     diagonals = votes.groupBy("text_key", "template", "label", "base", "size", (F.col("hit.place") - F.col("at")).alias("start")).agg(
         F.collect_set("at").alias("places"), F.collect_list(F.when(~F.col("base"), F.struct("hit.place", "hit.words"))).alias("hits"))
     order = Window.partitionBy("text_key", "template").orderBy("start")

@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from rowsmith.session import work_root
 from rowsmith.sources.tables import read_table
 
 #: A Poisson variable of a larger mean is the sum of several, so that exp(-mean) stays above zero.
 LARGEST_MEAN = 200.0
+#: The table of the sources' rates goes to every task while it has at most so many bytes.
+SENT_BYTES = 8 << 20
 
 
 def uniform(*key: Column) -> Column:
@@ -40,7 +43,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, vol
     sources weigh the same.  ``volume`` is the expected size of the result relative to the input.  A
     source's mean repetition rate is its target size over its size; each document's number of copies is
     a Poisson count of that mean, fixed by the seed, its id and its text.  Copies are dealt out in random
-    order over all partitions.
+    order over all partitions.  This is the only time that documents are shuffled, unless there are so many
+    sources that their rates exceed ``SENT_BYTES``; then documents are joined with them by source first.
 
     Returns the input's columns and, if ``numbered``, ``copy`` (from 1; an input column of that name is replaced).
     A null source is a source of its own.  Empty texts count one byte, long ones all of theirs.  Wholly repeated rows
@@ -58,6 +62,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, vol
     whole = F.broadcast(sums)  # one row
     rates = totals.join(whole, F.lit(True)).select("mixed_source", (
         volume * F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")).alias("mixed_rate"))
+    work_root(docs.sparkSession)  # sets the shared checkpoint folder
+    rates = rates.checkpoint()
+    if (rates.agg(F.sum(F.octet_length(F.coalesce("mixed_source", F.lit(""))) + 32)).first()[0] or 0) <= SENT_BYTES:
+        rates = F.broadcast(rates)
     rows = (docs.drop("copy") if numbered else docs).select(F.struct("*").alias("row"))
     rows = rows.join(rates, F.col("row.source").eqNullSafe(F.col("mixed_source")))
     name = (F.lit(seed), F.col("row.doc_id"), F.xxhash64("row.text"))

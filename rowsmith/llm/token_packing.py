@@ -23,6 +23,8 @@ from rowsmith.llm.words import BASE, BASE_INVERSE, U64, mix, powers, slices
 from rowsmith.sources.tables import read_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+#: Smaller partitions are joined until a task has about so many bytes of text.
+TASK_BYTES = 16 << 20
 LETTER, NUMBER, SPACE = 1, 2, 3
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -266,11 +268,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = 2048, windo
     any others; other columns play no part; no documents give no rows.
 
     A task holds at most ``window`` waiting pieces, and leaves at most one or a few sequences
-    underfull, so waste does not grow with the data.
+    underfull.  Small partitions are joined first, without a shuffle, so that this is one sequence
+    in some thousands however finely the table is divided.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(file.read()))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows = rows.coalesce(1 + size // TASK_BYTES)
     return rows.mapInArrow(lambda batches: pack_task(batches, ranks.value, room, window), PIECES)
 
 

@@ -145,6 +145,14 @@ def test_notices_with_any_word_changed(spark):
     assert [label in r["labels"].split(",") for r, label in zip(found, want, strict=True)] == [True] * len(want)
 
 
+def test_licence_texts_without_their_opening(spark):
+    """A whole text is known by the rest when its first words are missing, and isn't taken for another licence."""
+    wanted = license_scan.TEXTS
+    rows = ["copyright someone " + " ".join(text.split()[len(text.split()) // 8:]) for text in wanted]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == list(wanted.values())
+
+
 def test_licence_labels_need_the_deciding_word(spark):
     rows = ["CC BY, CC BY-SA", "public license, public license", "by nc, cc by", "CC BY, CC BY-NC", "Mozilla Public License"]
     found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
@@ -174,6 +182,32 @@ def test_packing_restores_all_tokens(docs, texts):
         assert end <= 256
 
 
+def test_packing_wastes_no_sequence_per_partition(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = spark.range(900).select(F.col("id").alias("doc_id"), F.expr("repeat('word ', 5 + cast(id * 37 % 200 as int))").alias("text"))
+    for n in (1, 150):
+        tokens, sequences = token_packing.pack_documents(rows.repartition(n), path).agg(F.sum("length"), F.countDistinct("sequence_id")).first()
+        assert sequences == -(-tokens // 2048)
+
+
+def test_packed_table_has_checksums_of_the_ids(spark, docs, texts, tmp_path):
+    import zlib
+
+    import numpy as np
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    encoder = tokenizers.Tokenizer.from_file(path)
+    want = Counter()
+    for doc, text, *_ in texts:
+        ids = encoder.encode(text or "", add_special_tokens=False).ids + [0]
+        cuts = [0, *range((len(ids) - 1) % 2048 + 1, len(ids) + 1, 2048)]
+        want.update((doc, piece, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for piece, (a, b) in enumerate(zip(cuts, cuts[1:])))
+    found = token_packing.packed_pieces(spark, str(tmp_path), path).select("doc_id", "piece", "start", "length", "ids_crc32").collect()
+    assert Counter(map(tuple, found)) == want
+
+
 def test_words_of_the_vocabulary(spark):
     import tokenizers
 
@@ -185,6 +219,18 @@ def test_words_of_the_vocabulary(spark):
         assert memoryview(row["ids"]).cast("I").tolist() == encoder.encode(odd[row["doc_id"]], add_special_tokens=False).ids + [0]
 
 
+def test_shard_table_has_sizes_and_checksums(spark, docs, texts, tmp_path, monkeypatch):
+    import zlib
+
+    monkeypatch.setattr(sharding, "BUCKETS", 3)
+    monkeypatch.setattr(sharding, "BUCKET_ROWS", 10)  # the row count decides on the number of buckets
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sharding.document_shards(spark, str(tmp_path)).collect()
+    data = [(doc, (text or "").encode()) for doc, text, *_ in texts]
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == Counter((doc, len(text) + 1, zlib.crc32(text)) for doc, text in data)
+    assert sorted(16 * r["slot"] + r["shard"] for r in found) == list(range(len(texts)))
+
+
 def test_shards_are_even_and_reproducible(docs):
     first = sharding.shard_rows(docs, 7).select("doc_id", "text", "shard", "slot").collect()
     again = sharding.shard_rows(docs.repartition(3), 7).select("doc_id", "text", "shard", "slot").collect()
@@ -203,6 +249,14 @@ def test_source_weights(spark):
     assert source_mixing.mix_sources(rows.limit(0)).count() == 0
 
 
+def test_mixing_is_the_same_with_very_many_sources(docs, monkeypatch):
+    """Rates too large for sending are joined by source, with the same copies of the same documents."""
+    few = source_mixing.mix_sources(docs, volume=3.0).collect()
+    monkeypatch.setattr(source_mixing, "SENT_BYTES", 0)
+    assert Counter(map(tuple, source_mixing.mix_sources(docs, volume=3.0).collect())) == Counter(map(tuple, few))
+    assert {r["source"] for r in few} >= {None, "s0", "s1", "s2"} and max(r["copy"] for r in few) > 1
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # made-up personal data
     text = 'card 4111 1111 1111 1111, +1 (212) 555-0100, 10.1.2.3, born 1980-02-29, ann.b@mail.example.com, password=abcdef123456'

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators import load as L
 from rowsmith.operators.conform import declared_columns, spark_schema
 from rowsmith.operators.extracts import project_positional
-from rowsmith.session import new_run_id, run_folder
+from rowsmith.session import checkpoint, new_run_id, run_folder
 from rowsmith.sources import csv_stage, targets
 from rowsmith.sources.tables import read_table
 
@@ -156,6 +156,55 @@ FROM (SELECT v.*, (SELECT min(l.CHANGEDAT) FROM salesorders l WHERE l.SALESORDER
 """
 
 
+SALES_VIEWS = ["employee_sales_vw", "product_sales_vw", "total_sales_vw"]
+
+
+def sales_views(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales totals per currency by employee, by product and over all, told apart by ``view_name``.
+
+    Lines that were loaded more than once count once.  The employee is who created the order, by its latest
+    snapshot.  Unknown employees, products and currencies are null and form groups of their own.
+
+    Lines are shuffled once, by order: that also brings repeated lines together.  All views come from one
+    pass over them.
+    """
+    lines = items.repartition("SALESORDERID").distinct()
+    creators = orders.groupBy("SALESORDERID").agg(F.max(F.struct("CHANGEDAT", "CREATEDBY"))["CREATEDBY"].alias("employee"))
+    sold = lines.join(creators, "SALESORDERID", "left").select(
+        "employee", F.col("PRODUCTID").alias("product"), F.col("CURRENCY").alias("currency"), "GROSSAMOUNT", "NETAMOUNT", "TAXAMOUNT")
+    totals = sold.groupingSets([["employee", "currency"], ["product", "currency"], ["currency"]], "employee", "product", "currency").agg(
+        F.grouping("employee").alias("no_employee"), F.grouping("product").alias("no_product"), F.count("*").alias("lines"),
+        F.sum("GROSSAMOUNT").alias("gross"), F.sum("NETAMOUNT").alias("net"), F.sum("TAXAMOUNT").alias("tax"))
+    by_employee, by_product, overall = map(F.lit, SALES_VIEWS)
+    view = F.when(F.col("no_employee") == 0, by_employee).when(F.col("no_product") == 0, by_product).otherwise(overall)
+    return totals.select(view.alias("view_name"), F.coalesce("employee", "product").alias("member"), "currency", "lines", "gross", "net", "tax")
+
+
+def build_sales_views(spark: SparkSession, source_root: str) -> DataFrame:
+    """The employee, product and total sales views, each rebuilt in a table of its own; returns the rows of all three."""
+    totals = checkpoint(sales_views(read_table(spark, source_root, "salesorderitems"), read_table(spark, source_root, "salesorders")))
+    run = run_folder(spark, "sales_views")
+    for view in SALES_VIEWS:
+        targets.replace(totals.where(F.col("view_name") == view), f"{run}/target/{view}")
+    employees, products, overall = (targets.read_target(spark, f"{run}/target/{view}") for view in SALES_VIEWS)
+    return employees.union(products).union(overall)
+
+
+SALES_VIEWS_SQL = """
+WITH creators AS (
+  SELECT SALESORDERID, CREATEDBY FROM salesorders
+  QUALIFY row_number() OVER (PARTITION BY SALESORDERID ORDER BY CHANGEDAT DESC NULLS LAST, CREATEDBY DESC NULLS LAST) = 1),
+sold AS (
+  SELECT l.*, c.CREATEDBY FROM (SELECT DISTINCT * FROM salesorderitems) l LEFT JOIN creators c ON l.SALESORDERID = c.SALESORDERID),
+members AS (
+  SELECT 'employee_sales_vw' AS view_name, CREATEDBY AS member, * FROM sold
+  UNION ALL SELECT 'product_sales_vw', PRODUCTID, * FROM sold
+  UNION ALL SELECT 'total_sales_vw', NULL, * FROM sold)
+SELECT view_name, member, CURRENCY AS currency, count(*) AS lines, sum(GROSSAMOUNT) AS gross, sum(NETAMOUNT) AS net, sum(TAXAMOUNT) AS tax
+FROM members GROUP BY view_name, member, CURRENCY
+"""
+
+
 def reverse_copy(spark: SparkSession, source: DataFrame, target: str, stage_folder: str) -> DataFrame:
     """Copy a whole table into an existing target through a headered CSV stage, binding by name.
 

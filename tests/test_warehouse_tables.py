@@ -2,7 +2,7 @@
 
 import pytest
 
-from comparing import assert_same_bag
+from comparing import assert_same_bag, bag
 from rowsmith.operators.reports import copy_differences
 from rowsmith.plans import customer, lineage, quality, sales
 from rowsmith.sources.tables import read_table
@@ -15,6 +15,20 @@ def test_summary_and_history_equal_their_sql(spark, folder, request):
     assert_same_bag(sales.build_salesorder_history(spark, root), root, sales.SALESORDER_HISTORY_SQL)
 
 
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_sales_views_equal_their_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same_bag(sales.build_sales_views(spark, root), root, sales.SALES_VIEWS_SQL)
+
+
+def test_sales_views_after_a_repeated_load(spark, small):
+    items, orders = read_table(spark, small, "salesorderitems"), read_table(spark, small, "salesorders")
+    once, twice = sales.sales_views(items, orders), sales.sales_views(items.union(items), orders.union(orders))
+    assert bag(once.collect()) == bag(twice.collect())
+    totals = once.groupBy("currency").pivot("view_name", sales.SALES_VIEWS).agg({"gross": "sum"}).collect()
+    assert totals and all(len(set(row[1:])) == 1 for row in totals)
+
+
 def test_copy_differences(spark):
     kind = "k string, a int, b string"
     source = spark.createDataFrame([("same", None, "x"), ("gone", 1, "x"), ("changed", 1, None), ("twice", 1, "x")], kind)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,36 @@ def test_near_passages_beside_partial_quotes(spark):
     assert sum((i, i + 1) in pairs for i in range(0, 900, 3)) == 300
 
 
+def test_passages_around_a_common_line(spark):
+    """Pairs of texts share 60 words, equal or with one changed; 25 of them are a line that all 400 texts hold."""
+    rng = random.Random(10)
+    words = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    line, rows = words(25), []
+    for i in range(0, 400, 4):
+        before, after = words(18), words(17)
+        equal, near = before + line + after, before[:5] + words(1) + before[6:] + line + after
+        rows += [(i + k, " ".join(words(30) + part + words(30))) for k, part in enumerate((equal, near, equal, words(18) + line + words(17)))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(7)).collect()
+    holders = {r["doc_id"] for r in found}
+    assert {r["other_id"] // 4 - r["doc_id"] // 4 for r in found} == {0}
+    assert holders >= {i for i in range(400) if i % 4 in (0, 2)} and not any(i % 4 == 3 for i in holders)
+    assert sum(i % 4 == 1 for i in holders) >= 95
+
+
+def test_windows_of_several_texts():
+    """Whatever the batches, as counting the texts of each signature finds."""
+    rng = random.Random(11)
+    rows = sorted((rng.randrange(30) ** 2 // 40, rng.randrange(9), rng.randrange(3)) for _ in range(300))
+    texts = defaultdict(set)
+    for signature, node, _ in rows:
+        texts[signature].add(node)
+    want = [(*row, len(texts[row[0]]) > passages.PAIRED) for row in sorted(set(rows)) if len(texts[row[0]]) > 1]
+    for size in (1, 2, 7, 300):
+        batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[i:i + size], strict=True)], names=["signature", "node", "place"]) for i in range(0, 300, size)]
+        found = [tuple(row.values()) for batch in passages.shared_windows(iter(batches)) for row in batch.to_pylist()]
+        assert found == want
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (7, 7), (60, 61)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(i, 0) for i in range(21)} | {(40, 40), (50, 40), (60, 60), (61, 60)}

@@ -3,6 +3,9 @@
 Jobs that feed each other can't be ordered, so they form one group.  Groups then
 have no cycles, and a group's wave is the length of the longest chain of groups
 that ends in it.
+
+Both are found on the graph itself, by numbers that assets pass on to their neighbours.
+All pairs of jobs that feed each other would be far more than the graph has edges.
 """
 
 from __future__ import annotations
@@ -10,46 +13,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.operators.lineage import downstream, jobs
-from rowsmith.session import checkpoint
+from rowsmith.operators.lineage import distinct_edges, jobs
+from rowsmith.operators.skew import dense_index
+from rowsmith.session import checkpoint, run_folder
+
+#: Steps along the edges between two looks at whether anything still changes.
+HOPS = 4
+
+
+def settled(state: DataFrame, step, total) -> DataFrame:
+    """``state`` after as many steps as change it; ``total`` sums columns that steps only move one way.
+
+    Each round is written and read again, as plans of checkpoints that build on each other take ever longer to optimise.
+    """
+    spark, folder = state.sparkSession, run_folder(state.sparkSession, "run_order")
+    before, now, number = None, state.agg(total).first()[0], 0
+    while now != before:
+        for _ in range(HOPS):
+            state = step(state)
+        path, number = f"{folder}/{number}", number + 1
+        state.write.parquet(path)
+        state = spark.read.schema(state.schema).parquet(path)
+        before, now = now, state.agg(total).first()[0]
+    return state
+
 
+def cycle_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, cycle): nodes that reach each other share the smallest number among them; any other has its own.
 
-def feeding_jobs(assets: DataFrame, edges: DataFrame) -> DataFrame:
-    """(feeder, job): each pair of different jobs where data flows from the first to the second, at any distance."""
-    reached = downstream(assets, edges, None)
-    return reached.join(jobs(assets).select("asset_id"), "asset_id", "left_semi").select(
-        F.col("job_asset_id").alias("feeder"), F.col("asset_id").alias("job"))
+    ``nodes`` has the numbers of all nodes and ``edges`` (src, dst) leads from node to node.  Every node learns the
+    smallest number that reaches it and the smallest that it reaches.  Where both are equal, the node lies on a cycle
+    with that one.  Nodes of one cycle agree in both, so the others go on with only the edges between nodes that agree.
+    """
+    done, links = nodes.select("node", F.col("node").alias("cycle")), checkpoint(edges.where("src != dst"))
+    found = []
+    while not links.isEmpty():
+        ahead, back = links.select(F.col("src").alias("node"), F.col("dst").alias("other"), F.lit(1).alias("way")), links.select("dst", "src", F.lit(-1))
+        both = checkpoint(ahead.union(back).union(ahead.union(back).select("node", "node", F.lit(0)).distinct()))  # way 0: what a node knows, it keeps
 
+        def pass_on(state: DataFrame, both: DataFrame = both) -> DataFrame:
+            return state.join(both, "node").groupBy(F.col("other").alias("node")).agg(
+                F.min(F.when(F.col("way") >= 0, F.col("above"))).alias("above"), F.min(F.when(F.col("way") <= 0, F.col("below"))).alias("below"))
 
-def run_groups(job_ids: DataFrame, feeds: DataFrame) -> DataFrame:
-    """(asset_id, group_id): jobs that feed each other share the smallest asset_id among them."""
-    back = feeds.select(F.col("job").alias("feeder"), F.col("feeder").alias("job"))
-    partners = feeds.join(back, ["feeder", "job"]).groupBy(F.col("job").alias("asset_id")).agg(F.min("feeder").alias("partner"))
-    return job_ids.join(partners, "asset_id", "left").select("asset_id", F.least("asset_id", "partner").alias("group_id"))
+        start = both.where("way = 0").select("node", F.col("node").alias("above"), F.col("node").alias("below"))
+        known = settled(start, pass_on, F.sum(F.col("above") + F.col("below")))
+        found.append(known.where("above = below").select("node", F.col("above").alias("cycle")))
+        rest = known.where("above != below")
+        src, dst = (rest.select(F.col("node").alias(end), "above", "below") for end in ("src", "dst"))
+        links = checkpoint(links.join(src, "src").join(dst, ["dst", "above", "below"]).select("src", "dst"))
+    for part in found:
+        done = done.union(part)
+    return checkpoint(done.groupBy("node").agg(F.min("cycle").alias("cycle")))
 
 
 def run_waves(groups: DataFrame, feeds: DataFrame) -> DataFrame:
-    """(group_id, wave): 1 for groups that no other feeds, else one more than the greatest wave among their feeders.
+    """(cycle, wave): the most groups with jobs on any way that ends in a group, itself included.
 
-    Every round moves each group behind its feeders as they stand, so there are as many rounds as waves.  Feeds are
-    reduced to pairs of groups once and only the waves, one row per group, are made anew.
+    ``groups`` has cycle and own, 1 for a group with jobs and else 0.  ``feeds`` (before, cycle) has no cycles.
     """
-    feeder = groups.select(F.col("asset_id").alias("feeder"), F.col("group_id").alias("before"))
-    job = groups.select(F.col("asset_id").alias("job"), "group_id")
-    between = checkpoint(feeds.join(feeder, "feeder").join(job, "job").where("before != group_id").select("before", "group_id").distinct())
-    waves, total = checkpoint(groups.select("group_id").distinct().withColumn("wave", F.lit(1))), None
-    while True:
-        moved = between.join(waves.select(F.col("group_id").alias("before"), "wave"), "before").groupBy("group_id").agg((F.max("wave") + 1).alias("moved"))
-        waves = checkpoint(waves.join(moved, "group_id", "left").select("group_id", F.coalesce("moved", F.lit(1)).alias("wave")))
-        now = waves.agg(F.sum("wave")).first()[0]  # waves only grow
-        if now == total:
-            return waves
-        total = now
+    steps = checkpoint(feeds.join(groups, "cycle").select("before", "cycle", F.col("own").alias("more")).union(groups.select("cycle", "cycle", F.lit(0))))
+
+    def move(waves: DataFrame) -> DataFrame:
+        return waves.withColumnRenamed("cycle", "before").join(steps, "before").groupBy("cycle").agg(F.max(F.col("wave") + F.col("more")).alias("wave"))
+
+    return settled(groups.select("cycle", F.col("own").alias("wave")), move, F.sum("wave"))
 
 
 def run_order(assets: DataFrame, edges: DataFrame) -> DataFrame:
     """Every job's group, the number of jobs in it, and its wave."""
-    feeds = checkpoint(feeding_jobs(assets, edges))
-    groups = checkpoint(run_groups(jobs(assets).where("asset_id is not null").select("asset_id").distinct(), feeds))
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_jobs"))
-    return groups.join(sizes, "group_id").join(run_waves(groups, feeds), "group_id").select("asset_id", "group_id", "group_jobs", "wave")
+    job_ids = jobs(assets).where("asset_id is not null").select("asset_id").distinct()
+    pairs = distinct_edges(edges.where("src_asset_id is not null and dst_asset_id is not null"))
+    ids = pairs.select(F.col("src_asset_id").alias("asset_id")).union(pairs.select("dst_asset_id")).union(job_ids).distinct()
+    numbers = checkpoint(dense_index(ids, [F.xxhash64("asset_id"), F.col("asset_id")], "node"))  # in no order that edges could follow
+    src, dst = (numbers.select(F.col("asset_id").alias(f"{end}_asset_id"), F.col("node").alias(end)) for end in ("src", "dst"))
+    numbered = checkpoint(pairs.join(src, "src_asset_id").join(dst, "dst_asset_id").select("src", "dst"))
+
+    cycles = cycle_groups(numbers.select("node"), numbered)
+    placed = checkpoint(numbers.join(cycles, "node").join(job_ids.withColumn("is_job", F.lit(1)), "asset_id", "left").select(
+        "asset_id", "cycle", F.coalesce("is_job", F.lit(0)).alias("own")))
+    before, after = (cycles.select(F.col("node").alias(end), F.col("cycle").alias(name)) for end, name in (("src", "before"), ("dst", "cycle")))
+    feeds = checkpoint(numbered.join(before, "src").join(after, "dst").where("before != cycle").select("before", "cycle").distinct())
+    waves = run_waves(placed.groupBy("cycle").agg(F.max("own").alias("own")), feeds)
+
+    members = placed.where("own = 1")
+    groups = members.groupBy("cycle").agg(F.min("asset_id").alias("group_id"), F.count("*").alias("group_jobs"))
+    return members.join(groups, "cycle").join(waves, "cycle").select("asset_id", "group_id", "group_jobs", "wave")

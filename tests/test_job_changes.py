@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from rowsmith.operators import lineage
 from rowsmith.operators.run_order import run_order
 from rowsmith.plans.job_changes import plan_job_runs, trace_report_changes
 
@@ -56,6 +57,18 @@ def test_order_of_random_graphs(spark):
     assert {tuple(r) for r in found.collect()} == plain_order(jobs, edges) and found.count() == len(jobs)
 
 
+def test_order_without_listing_all_pairs(spark, monkeypatch):
+    def listed(*_):
+        raise AssertionError("the pairs of a large graph don't fit anywhere")
+
+    monkeypatch.setattr(lineage, "reachable", listed)
+    names = [f"n{i:02}" for i in range(24)]
+    edges = {*zip(names, names[1:], strict=False), ("n11", "n04"), ("n20", "n17")}
+    assets = spark.createDataFrame([(n, "airflow") for n in names], "asset_id string, connection_type string")
+    found = run_order(assets, spark.createDataFrame([*edges], "src_asset_id string, dst_asset_id string"))
+    assert {tuple(r) for r in found.collect()} == plain_order(set(names), edges)
+
+
 def test_order_without_edges(spark):
     assets = spark.createDataFrame([("b", "airflow"), ("a", "airflow")], "asset_id string, connection_type string")
     assert sorted(map(tuple, run_order(assets, spark.createDataFrame([], "src_asset_id string, dst_asset_id string")).collect())) == [("a", "a", 1, 1), ("b", "b", 1, 1)]

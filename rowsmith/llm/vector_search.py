@@ -124,7 +124,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, recall:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf_of(matrix(batch.column("embedding"), dims), tree))], names=["vec_id", "embedding", "leaf"])
 
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(k, 16) for whole in batches for k in range(0, whole.num_rows, 16)):  # a query is copied to hundreds of leaves
             leaves = [best_leaves(q, tree, visits, sizes, k + 1) for q in matrix(batch.column("embedding"), dims)]
             rows = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
             yield pa.RecordBatch.from_arrays([*batch.take(pa.array(rows)).columns, pa.array([y for x in leaves for y in x], pa.int32())], names=["vec_id", "embedding", "leaf"])
@@ -134,7 +134,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 10, recall:
     counts = placed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("n")).toPandas()  # one row per leaf
     sizes = np.zeros(tree["leaves"], np.int64)
     sizes[counts["leaf"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
-    both = meet(asked.mapInArrow(visited, kinds), placed, ["leaf"], block)
+    both = meet(asked.mapInArrow(visited, kinds), placed, ["leaf"], block, few=True)
     found = both.mapInArrow(lambda batches: nearest_in_parts(batches, dims, k), "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

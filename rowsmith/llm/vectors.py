@@ -29,15 +29,19 @@ def matrix(column: pa.Array, dims: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
 
 
-def meet(left: DataFrame, right: DataFrame, cell: list[str], block: int) -> DataFrame:
+def meet(left: DataFrame, right: DataFrame, cell: list[str], block: int, few: bool = False) -> DataFrame:
     """Rows of both sides with ``side`` (0: left) and ``part``, so that each left and right row of one cell share one part.
 
     The sides of a cell are split into blocks of about ``block`` rows and every left block meets every right
     one, so no cell is too large for a task.  Both sides have the same columns, with vec_id among them.  The
     result is dealt out and sorted by part.
+
+    With ``few`` cells, their sizes are sent to all tasks.  Else Spark chooses, and it takes rows that were copied to
+    many cells for as small as they were before, so it may try to send those.
     """
     sizes = left.select(*cell, F.lit(1).alias("l"), F.lit(0).alias("r")).union(right.select(*cell, F.lit(0), F.lit(1))).groupBy(*cell).agg(
         F.ceil(F.sum("l") / block).alias("lefts"), F.ceil(F.sum("r") / block).alias("rights")).where("lefts > 0 and rights > 0")
+    sizes = F.broadcast(sizes) if few else sizes
 
     def dealt(rows: DataFrame, own: Column, others: str, key, side: int) -> DataFrame:
         placed = rows.join(sizes, cell).withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0), F.col(others) - 1)))

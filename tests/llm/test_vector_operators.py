@@ -86,3 +86,11 @@ def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert vector_search.nearest_vectors(table, table).count() == 0
     assert vector_copies.vector_classes(table).count() == 0
+
+
+def test_copied_queries_are_not_sent_to_all_tasks(spark):
+    rows = [(i, [float(i % 7), float(i % 11), 1.0]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = vector_search.nearest_vectors(vectors.where("vec_id < 9"), vectors, k=3)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and all("rightHint=(strategy=broadcast)" in line for line in joins)

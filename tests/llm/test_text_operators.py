@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -334,3 +335,20 @@ def test_quality_on_held_out_documents(spark):
     wrong = quality_model.score_quality(docs, model).join(labels, "doc_id").where("doc_id >= 400 and (score >= 0.5) != (quality = 1)").count()
     assert wrong <= 4
     assert quality_model.score_quality(docs, quality_model.learn_quality(docs, labels.limit(0))).where("score = 0.5").count() == 601
+
+
+def test_frequent_shingles_have_few_signatures():
+    draws = np.random.default_rng(4)  # a made-up set
+    tokens = np.unique(draws.integers(0, 1 << 63, 480).astype(np.uint64))
+    rare, frequent = (len(shingle_join.signatures(tokens, np.full(len(tokens), rank))) for rank in (0, 6))
+    assert frequent <= 3 * rare
+
+
+def test_similar_sets_of_frequent_shingles_share_a_signature():
+    draws = np.random.default_rng(5)  # made-up sets
+    for n in (5, 9, 30, 103, 127, 256, 480, 900):
+        tokens = np.unique(draws.integers(0, 1 << 63, n + n // 4).astype(np.uint64))
+        large, small = tokens, np.sort(draws.permutation(tokens)[:-(-4 * len(tokens) // 5)])
+        ranks = draws.integers(5, 9, len(tokens))
+        found = [shingle_join.signatures(x, ranks[np.searchsorted(tokens, x)]) for x in (large, small)]
+        assert len(np.intersect1d(*found)), n

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from rowsmith.operators.skew import many_to_many_join
 from rowsmith.plans.fleet import ROUTE_COLUMNS, TICKET_COLUMNS, site_tickets
 
 
@@ -12,3 +13,10 @@ def test_a_large_site_is_spread_over_tasks(spark):
     made = site_tickets(rows(6000, TICKET_COLUMNS), rows(600, ["SITE_CD", *ROUTE_COLUMNS]))
     by_task = [r["count"] for r in made.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(by_task) == 3_600_000 and max(by_task) < 3_500_000
+
+
+def test_many_small_keys_share_tasks(spark):
+    rows = spark.range(400).selectExpr("id as l", "id")
+    joined = many_to_many_join(rows, rows.withColumnRenamed("l", "r"), "l", "r")
+    assert joined.count() == 400
+    assert joined.rdd.getNumPartitions() <= 8

@@ -210,3 +210,13 @@ def test_push_events_from_json(spark, tmp_path):
     path.write_text("\n".join(lines) + "\n")
     paths = sorted(r[0] for r in lineage.changed_files(read_push_events(spark, str(path))).collect())
     assert paths == ["dags/a.py", "dags/b.py"]
+
+
+def test_paths_through_a_shared_table(spark):
+    # 60 jobs feed one table that feeds 50 others, one of which leads back to it.
+    edges = edges_frame(spark, [(f"j{i}", "hub") for i in range(60)] + [("hub", f"t{i}") for i in range(50)] + [("t0", "hub"), ("t1", "j1"), ("j2", "t3")])
+    roots = spark.createDataFrame([(f"j{i}", f"j{i}") for i in range(60)], "root string, start string")
+    ends = spark.createDataFrame([("hub",)] + [(f"t{i}",) for i in range(50)], "node string")
+    got = {(r["root"], r["node"]): r["depth"] for r in G.reachable(edges, roots, 3, ends).collect()}
+    expected = {(f"j{i}", "hub"): 1 for i in range(60)} | {(f"j{i}", f"t{k}"): 2 for i in range(60) for k in range(50)}
+    assert got == expected | {("j2", "t3"): 1}

@@ -1,5 +1,7 @@
 """Reachability, change impact lists, job pages and catalog links on small made-up graphs."""
 
+import re
+
 import pytest
 
 from comparing import assert_same_bag
@@ -212,6 +214,15 @@ def test_push_events_from_json(spark, tmp_path):
     assert paths == ["dags/a.py", "dags/b.py"]
 
 
+def test_impacts_are_dealt_out_once_by_file(spark, graph):
+    assets, edges = graph
+    matched = spark.createDataFrame([("job_one", "j1", "job_one", "c1")], "file string, asset_id string, name string, connection_id string")
+    plan = G.impacts(assets, edges, matched)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
+    assert any(k.startswith("file#") for k in keys)
+    assert not any("name#" in k for k in keys)  # wide rows are not shuffled again for each window
+
+
 def test_paths_through_a_shared_table(spark):
     # 60 jobs feed one table that feeds 50 others, one of which leads back to it.
     edges = edges_frame(spark, [(f"j{i}", "hub") for i in range(60)] + [("hub", f"t{i}") for i in range(50)] + [("t0", "hub"), ("t1", "j1"), ("j2", "t3")])

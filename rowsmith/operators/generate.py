@@ -171,7 +171,8 @@ def resample_columns(ids: DataFrame, source: DataFrame, columns: list[str], seed
                                            split_ties=True)
     if size == 0:
         raise NoParentsError(f"{table} has no rows to learn from")
-    for c in columns:
+    types = dict(source.dtypes)
+    for c in sorted(columns, key=lambda c: types[c] == "string"):  # texts come last, so that few joins move them
         ids = ids.withColumn("_ridx", draw_index(seed, table, c, F.col("id"), size)).join(indexed.select("_ridx", f"`{c}`"), "_ridx").drop("_ridx")
     return ids
 
@@ -182,8 +183,8 @@ def resample_like(spark: SparkSession, source: DataFrame, n: int, seed: int, key
     The key is a fresh UUID text.
     """
     cols = [c for c in source.columns if c != key]
-    ids = spark.range(n).withColumn(key, uuid_text(seed, table, F.col("id")))
-    return resample_columns(ids, source, cols, seed, table).select(*source.columns)
+    rows = resample_columns(spark.range(n), source, cols, seed, table)
+    return rows.withColumn(key, uuid_text(seed, table, F.col("id"))).select(*source.columns)  # keys are made last, so no join moves them
 
 
 def repeat_rows(df: DataFrame, share: float, seed: int, table: str) -> DataFrame:
@@ -202,6 +203,12 @@ def fan_out_profile(parents: DataFrame, parent_key: str, children: DataFrame, ch
     return keys.join(counts, "_k", "left").select("_k", F.coalesce("fan_out", F.lit(0)).alias("fan_out"))
 
 
+def row_hashes(df: DataFrame) -> list[Column]:
+    """128 bits that tell a row from all others, nulls included, and are far shorter than most rows."""
+    values = [x for c in df.columns for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
 def link_stats(parents: DataFrame, parent_key: str, children: DataFrame, child_ref: str) -> dict:
     """Rows, null references, orphan rows and the exact-repeat share of a child table."""
     keys = parents.where(F.col(parent_key).isNotNull()).select(F.col(parent_key).alias("_k")).distinct() \
@@ -212,7 +219,7 @@ def link_stats(parents: DataFrame, parent_key: str, children: DataFrame, child_r
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("n"))),
                    F.lit(0)).alias("orphans")).first()
-    distinct_rows = children.distinct().count()
+    distinct_rows = children.select(*row_hashes(children)).distinct().count()
     rows = int(row["rows"])
     return {"rows": rows, "nulls": int(row["nulls"]), "orphans": int(row["orphans"]),
             "repeat_share": (rows - distinct_rows) / rows if rows else 0.0}
@@ -251,15 +258,13 @@ def grow_children(spark: SparkSession, new_parents: DataFrame, parent_key: str,
              .join(fan, "_fidx"))
     drawn = (numbered_children(drawn)
              .select(F.col("_parent").alias(child_ref),
-                     F.concat_ws(":", F.col("_parent"), F.col("_ord").cast("string")).alias("_rid")))
+                     F.concat_ws(":", F.col("_parent"), F.col("_ord").cast("string")).alias("id")))
     n_orphans, n_nulls = int(round(stats["orphans"] * scale)), int(round(stats["nulls"] * scale))
     extra = spark.range(n_orphans + n_nulls).select(
         F.when(F.col("id") < n_orphans, uuid_text(seed, table + ":orphan", F.col("id"))).alias(child_ref),
-        F.concat(F.lit("extra:"), F.col("id").cast("string")).alias("_rid"))
-    ids = drawn.unionByName(extra).withColumn("id", F.col("_rid"))
+        F.concat(F.lit("extra:"), F.col("id").cast("string")).alias("id"))
     cols = [c for c in source_children.columns if c not in (child_key, child_ref)]
-    rows = resample_columns(ids.withColumn(child_key, uuid_text(seed, table, F.col("_rid"))),
-                            source_children, cols, seed, table)
+    rows = resample_columns(drawn.unionByName(extra), source_children, cols, seed, table).withColumn(child_key, uuid_text(seed, table, F.col("id")))
     return repeat_rows(rows, stats["repeat_share"], seed, table).select(*source_children.columns)
 
 

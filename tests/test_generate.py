@@ -103,3 +103,18 @@ def test_seeded_sources_link_without_orphans(spark, tmp_path):
                                ("customer_payments", "OrderID", "customer_orders"),
                                ("order_items", "OrderID", "customer_orders")):
         assert read[child].join(read[parent], ref, "left_anti").count() == 0
+
+
+def test_new_keys_are_made_after_the_joins(spark):
+    source = spark.createDataFrame([("k1", "a", 1), ("k2", "b", 2)], "key string, name string, n int")
+    made = G.resample_like(spark, source, 20, 3, "key", "t")
+    plan = made._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS key#") < plan.index("Join")
+    assert made.select("key").distinct().count() == 20
+
+
+def test_repeats_are_counted_with_nulls(spark):
+    parents = spark.createDataFrame([("p",)], "p string")
+    rows = [("p", None, "a"), ("p", "a", None), ("p", None, "a"), (None, "a", "a")]
+    stats = G.link_stats(parents, "p", spark.createDataFrame(rows, "p string, x string, y string"), "p")
+    assert stats == {"rows": 4, "nulls": 1, "orphans": 0, "repeat_share": 0.25}

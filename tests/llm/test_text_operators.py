@@ -352,3 +352,25 @@ def test_similar_sets_of_frequent_shingles_share_a_signature():
         ranks = draws.integers(5, 9, len(tokens))
         found = [shingle_join.signatures(x, ranks[np.searchsorted(tokens, x)]) for x in (large, small)]
         assert len(np.intersect1d(*found)), n
+
+
+def test_similar_sets_are_paired_only_where_they_meet():
+    """Tasks hold different signatures, so a pair that is found under all of them would be moved once by every task."""
+    draws = np.random.default_rng(6)  # made-up sets
+    pairs, tasks = 0, 0
+    for _ in range(50):
+        tokens = np.unique(draws.integers(0, 1 << 63, 400).astype(np.uint64))
+        sets = [np.sort(draws.permutation(tokens)[:380]) for _ in range(2)]
+        rows = []
+        for node, own in enumerate(sets):
+            found = shingle_join.signatures(own, np.zeros(len(own), np.int64))
+            rows += [(s, node, len(own), int(shingle_join.meeting_points(found))) for s in found.view(np.int64).tolist()]
+        by_signature = defaultdict(list)
+        for row in rows:
+            by_signature[row[0]].append(row)
+        shared = [group for group in by_signature.values() if len(group) == 2]
+        batches = [pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*group)], names=["signature", "node", "n", "met"]) for group in shared]
+        counts = [sum(b.num_rows for b in shingle_join.sharing_sets(iter([batch]), 32, meeting=True)) for batch in batches]
+        assert sum(counts) >= 1
+        pairs, tasks = pairs + sum(counts), tasks + len(shared)
+    assert 5 * pairs < tasks

@@ -231,3 +231,14 @@ def test_paths_through_a_shared_table(spark):
     got = {(r["root"], r["node"]): r["depth"] for r in G.reachable(edges, roots, 3, ends).collect()}
     expected = {(f"j{i}", "hub"): 1 for i in range(60)} | {(f"j{i}", f"t{k}"): 2 for i in range(60) for k in range(50)}
     assert got == expected | {("j2", "t3"): 1}
+
+
+@pytest.mark.parametrize("max_depth", [None])
+def test_search_writes_fewer_rows_than_pairs(spark, tmp_path, monkeypatch, max_depth):
+    """300 jobs feed one table, which feeds 200 others: 60,300 pairs, told by a few rows for each node."""
+    monkeypatch.setattr(G, "run_folder", lambda spark, job: str(tmp_path))
+    edges = edges_frame(spark, [(f"j{i}", "shared") for i in range(300)] + [("shared", f"t{i}") for i in range(200)])
+    roots = spark.createDataFrame([(f"j{i}", f"j{i}") for i in range(300)], "root string, start string")
+    pairs = {(r["root"], r["node"]): r["depth"] for r in G.reachable(edges, roots, max_depth).collect()}
+    assert pairs == {(f"j{i}", node): depth for i in range(300) for node, depth in [("shared", 1), *((f"t{k}", 2) for k in range(200))]}
+    assert spark.read.parquet(f"{tmp_path}/found").count() < len(pairs) / 50

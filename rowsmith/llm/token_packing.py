@@ -236,7 +236,7 @@ def pack_task(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], room:
 
     for batch in batches:
         names = batch.column("doc_id").to_pylist()
-        for i, j, data, at in slices(batch.column("text"), 1 << 21):
+        for i, j, data, at in slices(batch.column("text"), 1 << 19):
             ids, ends = tokens.encode(data, at)
             for doc, begin, end in zip(names[i:j], ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 a, piece = begin, 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -374,3 +375,16 @@ def test_similar_sets_are_paired_only_where_they_meet():
         assert sum(counts) >= 1
         pairs, tasks = pairs + sum(counts), tasks + len(shared)
     assert 5 * pairs < tasks
+
+
+def test_counting_shared_shingles_takes_little_memory_beside_them():
+    words = np.random.default_rng(3).integers(0, 1 << 30, (4000, 250)).astype(str)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(4000)), pa.array(range(4000)), pa.array([" ".join(row) for row in words])], names=["doc_id", "text_key", "text"])
+    tracemalloc.start()
+    try:
+        rows = list(shingle_join.summarise(iter([batch, batch.slice(0, 10)])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [x.num_rows for x in rows] == [4000, 10, 1]
+    assert peak < 3.5 * 8 * words.size
